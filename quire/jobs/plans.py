@@ -155,3 +155,11 @@ def shopping_list(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_quantities(spark: SparkSession, root: str) -> DataFrame:
     x = _Inputs(spark, root)
     return G.consolidate_quantities(x.plan(), x.ingredients(), x.pantry)
+
+
+def replace_table(spark: SparkSession, root: str, name: str = "meal_weeks",
+                  comment: str = "first saved entry per household week") -> DataFrame:
+    """Drop and recreate the ``meal_weeks`` catalog table from the first entry per week, with its comment."""
+    from quire.operators.relational import replace_table as rt
+    df = P.first_entry_per_week(meal_log(spark, root)).select("owner_id", "week_of", "entry_seq", "n_saved")
+    return rt(spark, df, name, comment, fresh_path(spark, name))

@@ -60,3 +60,10 @@ def raw_notes(spark: SparkSession, root: str, collections=("raw", "inbox")) -> D
 
 def raw_document_table(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return V.raw_document_table(raw_notes(spark, root), as_of)
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every vault row whose path occurs more than once, with the count."""
+    from quire.operators.relational import duplicate_rows as dup
+    from quire.sources.tables import read_table
+    return dup(read_table(spark, root, "vault_notes").select("note_id", "path"), ["path"])
