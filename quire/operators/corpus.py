@@ -29,26 +29,29 @@ def _bullet_tree(items: Column) -> Column:
     included as type ``blank``). A fold keeps the stack of open bullets, whose
     indents strictly increase: a bullet pops every entry with indent >= its own,
     its parent is the new top, and the stack left is its ancestor chain. Any
-    other line empties the stack. Returns array<struct<line_no,parent,depth,root,path>>.
+    other line empties the stack. Returns one entry per line, aligned with
+    ``items``: array<struct<line_no,parent,depth,root,path>> (null tree fields
+    for lines that are not bullets).
     """
     empty_stack = F.array().cast("array<struct<indent:int,line_no:int>>")
     out0 = F.array().cast("array<struct<line_no:int,parent:int,depth:int,root:int,path:string>>")
     init = nstruct(stack=empty_stack, out=out0)
+    null_i = F.lit(None).cast("int")
 
     def step(acc, e):
         is_b = e["type"] == "bullet"
         kept = F.filter(acc["stack"], lambda s: s["indent"] < e["indent"])
         chain = F.transform(kept, lambda s: s["line_no"])
-        rec = nstruct(line_no=e["line_no"],
-                      parent=F.try_element_at(chain, F.lit(-1)),
-                      depth=F.size(chain).cast("int"),
-                      root=F.coalesce(F.try_element_at(chain, F.lit(1)), e["line_no"]),
-                      path=F.array_join(F.concat(F.transform(chain, lambda x: x.cast("string")),
-                                                 F.array(e["line_no"].cast("string"))), "/"))
+        rec = F.when(is_b, nstruct(
+            line_no=e["line_no"], parent=F.try_element_at(chain, F.lit(-1)), depth=F.size(chain).cast("int"),
+            root=F.coalesce(F.try_element_at(chain, F.lit(1)), e["line_no"]),
+            path=F.array_join(F.concat(F.transform(chain, lambda x: x.cast("string")),
+                                       F.array(e["line_no"].cast("string"))), "/"))).otherwise(
+            nstruct(line_no=e["line_no"], parent=null_i, depth=null_i, root=null_i,
+                    path=F.lit(None).cast("string")))
         new_stack = F.when(is_b, F.concat(kept, F.array(nstruct(indent=e["indent"], line_no=e["line_no"])))) \
             .otherwise(empty_stack)
-        new_out = F.when(is_b, F.concat(acc["out"], F.array(rec))).otherwise(acc["out"])
-        return nstruct(stack=new_stack, out=new_out)
+        return nstruct(stack=new_stack, out=F.concat(acc["out"], F.array(rec)))
 
     return F.aggregate(items, init, step, lambda acc: acc["out"])
 
@@ -79,29 +82,29 @@ def _block_rows(text: Column) -> Column:
 
 
 def _blocks_with_tree(notes: DataFrame) -> DataFrame:
-    blocks = _block_rows(F.col("text"))
-    return notes.filter(F.col("text").isNotNull()).select(
-        "note_id", blocks.alias("blocks"),
-        _bullet_tree(F.transform(blocks, lambda b: nstruct(line_no=b["line_no"], type=b["type"],
-                                                           indent=b["indent"]))).alias("tree"))
+    """One row per note: ``b`` = array of (block, tree) pairs in line order."""
+    tree = _bullet_tree(F.transform("blocks", lambda b: nstruct(line_no=b["line_no"], type=b["type"],
+                                                                 indent=b["indent"])))
+    return (notes.filter(F.col("text").isNotNull())
+            .select("note_id", _block_rows(F.col("text")).alias("blocks"))
+            .select("note_id", F.arrays_zip(F.col("blocks").alias("blk"), tree.alias("tr")).alias("b")))
 
 
 def document_blocks(notes: DataFrame) -> DataFrame:
     """Program-day notes as typed blocks with bullet nesting (parent_line)."""
-    df = _blocks_with_tree(notes)
-    parents = F.map_from_entries(F.transform("tree", lambda t: nstruct(k=t["line_no"], v=t["parent"])))
-    return (df.select("note_id", parents.alias("parents"), F.explode("blocks").alias("b"))
-            .filter(F.col("b.type") != "blank")
-            .select("note_id", F.col("b.line_no").alias("line_no"), F.col("b.type").alias("type"),
-                    F.col("b.text").alias("text"), F.col("b.url").alias("url"),
-                    F.try_element_at("parents", F.col("b.line_no")).cast("int").alias("parent_line")))
+    return (_blocks_with_tree(notes).select("note_id", F.explode("b").alias("x"))
+            .filter(F.col("x.blk.type") != "blank")
+            .select("note_id", F.col("x.blk.line_no").alias("line_no"), F.col("x.blk.type").alias("type"),
+                    F.col("x.blk.text").alias("text"), F.col("x.blk.url").alias("url"),
+                    F.col("x.tr.parent").cast("int").alias("parent_line")))
 
 
 def block_tree_depth(notes: DataFrame) -> DataFrame:
     """Each bullet's root bullet, depth and root-to-bullet path of line numbers."""
-    return (_blocks_with_tree(notes).select("note_id", F.explode("tree").alias("t"))
-            .select("note_id", F.col("t.line_no").alias("line_no"), F.col("t.root").cast("int").alias("root_line"),
-                    F.col("t.depth").cast("int").alias("depth"), F.col("t.path").alias("path")))
+    return (_blocks_with_tree(notes).select("note_id", F.explode("b").alias("x"))
+            .filter(F.col("x.blk.type") == "bullet")
+            .select("note_id", F.col("x.tr.line_no").alias("line_no"), F.col("x.tr.root").cast("int").alias("root_line"),
+                    F.col("x.tr.depth").cast("int").alias("depth"), F.col("x.tr.path").alias("path")))
 
 
 def publish_batches(notes: DataFrame, size: int = 100) -> DataFrame:
@@ -110,12 +113,13 @@ def publish_batches(notes: DataFrame, size: int = 100) -> DataFrame:
     Nested bullets travel with their top-level parent, so only blocks without
     a parent are batched. Batches are cut inside each note's block array.
     """
-    df = _blocks_with_tree(notes)
-    parents = F.map_from_entries(F.transform("tree", lambda t: nstruct(k=t["line_no"], v=t["parent"])))
-    top = F.filter("blocks", lambda b: (b["type"] != "blank") & F.try_element_at(parents, b["line_no"]).isNull())
-    n_batches = F.ceil(F.size(top) / F.lit(size)).cast("int")
-    batches = F.transform(F.sequence(F.lit(0), n_batches - 1), lambda k: F.slice(top, k * size + 1, size))
-    return (df.select("note_id", F.when(n_batches > 0, batches).otherwise(F.array()).alias("batches"))
+    top = F.transform(F.filter("b", lambda x: (x["blk"]["type"] != "blank") & x["tr"]["parent"].isNull()),
+                      lambda x: x["blk"])
+    tc = F.col("top")
+    n_batches = F.ceil(F.size(tc) / F.lit(size)).cast("int")
+    batches = F.transform(F.sequence(F.lit(0), n_batches - 1), lambda k: F.slice(tc, k * size + 1, size))
+    return (_blocks_with_tree(notes).select("note_id", top.alias("top"))
+            .select("note_id", F.when(n_batches > 0, batches).otherwise(F.array()).alias("batches"))
             .select("note_id", F.posexplode("batches").alias("k", "bl"))
             .select("note_id", (F.col("k") + 1).cast("int").alias("batch_no"),
                     F.size("bl").cast("int").alias("n_blocks"),
@@ -318,9 +322,9 @@ def _sections(text: Column) -> Column:
 
 def split_sections(notes: DataFrame) -> DataFrame:
     """Main-point sections and conclusion of each transcript, in text order."""
-    t = drop_cr(F.col("text"))
     return (notes.filter(F.col("text").isNotNull())
-            .select("note_id", F.explode(_sections(t)).alias("s"))
+            .select("note_id", drop_cr(F.col("text")).alias("t"))
+            .select("note_id", F.explode(_sections(F.col("t"))).alias("s"))
             .select("note_id", "s.pos", "s.kind", "s.text"))
 
 
@@ -330,12 +334,15 @@ def running_context(notes: DataFrame) -> DataFrame:
     The output grows with the square of a note's section count (at most four
     here); nothing is capped.
     """
-    t = drop_cr(F.col("text"))
-    secs = _sections(t)
-    texts = F.transform(secs, lambda s: s["text"])
-    ctx = F.transform(secs, lambda s, i: nstruct(pos=s["pos"], n_prior=i.cast("int"),
-                                                 context=F.array_join(F.slice(texts, 1, i), "\n\n")))
-    return (notes.filter(F.col("text").isNotNull()).select("note_id", F.explode(ctx).alias("c"))
+    secs = _sections(F.col("t"))
+    texts = F.col("texts")
+    ctx = F.transform("secs", lambda s, i: nstruct(pos=s["pos"], n_prior=i.cast("int"),
+                                                   context=F.array_join(F.slice(texts, 1, i), "\n\n")))
+    return (notes.filter(F.col("text").isNotNull())
+            .select("note_id", drop_cr(F.col("text")).alias("t"))
+            .select("note_id", secs.alias("secs"))
+            .select("note_id", "secs", F.transform("secs", lambda s: s["text"]).alias("texts"))
+            .select("note_id", F.explode(ctx).alias("c"))
             .select("note_id", "c.pos", "c.n_prior", "c.context"))
 
 

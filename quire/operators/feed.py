@@ -93,11 +93,12 @@ def clean_captions(captions: DataFrame) -> DataFrame:
                                 & ~strip(l).startswith("WEBVTT") & ~strip(l).startswith("Kind:")
                                 & ~strip(l).startswith("Language:")),
                        lambda l: strip(F.regexp_replace(l, "<[^>]+>", "")))
-    prev = F.concat(F.array(F.lit("")), cand)
-    kept = F.filter(cand, lambda l, i: l != F.get(prev, i))
-    transcript = F.array_join(kept, " ")
-    return latest.select("video_id", transcript.alias("transcript"),
-                         F.regexp_count(transcript, F.lit(r"(?U)\S+")).cast("long").alias("n_words"))
+    c = F.col("cand")
+    kept = F.filter(c, lambda l, i: l != F.coalesce(F.get(c, i - 1), F.lit("")))
+    return (latest.select("video_id", cand.alias("cand"))
+            .select("video_id", F.array_join(kept, " ").alias("transcript"))
+            .select("video_id", "transcript",
+                    F.regexp_count("transcript", F.lit(r"(?U)\S+")).cast("long").alias("n_words")))
 
 
 def assign_names(videos: DataFrame) -> DataFrame:

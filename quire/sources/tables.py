@@ -19,14 +19,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute rows over ``spark.sql.shuffle.partitions`` partitions by ``keys``.
+
+    Used before CPU-heavy per-row text work: an explicit partition count is not
+    coalesced by adaptive execution, so a small but expensive input still runs
+    on every core, and a later aggregation or de-duplication on the same keys
+    reuses this distribution instead of shuffling again.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def vault_notes(spark: SparkSession, root: str, collections=None, prefix: str | None = None,
                 filename: str | None = None,
                 columns=("note_id", "owner_id", "path", "collection", "filename", "text", "modified_at")) -> DataFrame:
     """Vault notes, one row per note_id, optionally limited to collections.
 
     Rows with the same note_id are copies of one scan, so any one of them is
-    kept. The collection and file-name predicates are applied before the
-    de-duplication, where Parquet can push them into the scan.
+    kept. The rows are first spread by note_id (see :func:`spread`), which the
+    de-duplication reuses. The collection and file-name predicates are applied
+    first, where Parquet pushes them into the scan.
     """
     df = read_table(spark, root, "vault_notes")
     if collections is not None:
@@ -35,4 +48,4 @@ def vault_notes(spark: SparkSession, root: str, collections=None, prefix: str |
         df = df.filter(F.col("collection").startswith(prefix))
     if filename is not None:
         df = df.filter(F.col("filename") == filename)
-    return df.select(*columns).dropDuplicates(["note_id"])
+    return spread(df.select(*columns), "note_id").dropDuplicates(["note_id"])
