@@ -9,7 +9,7 @@ from quire.jobs import vault as J
 from quire.plans import groceries as G
 from quire.plans import menu as M
 from quire.plans import pacing as P
-from quire.session import fresh_path
+from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
 from quire.sources.tables import read_table
 
@@ -46,29 +46,76 @@ def planning_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 class _Inputs:
-    """The planning inputs of one job, each parsed once and shared by every step."""
+    """The planning inputs of one job, each built once and shared by every step.
+
+    Results that feed several branches (recipes, supply, pacing, eligible
+    recipes, the plan) are checkpointed on first use, so the job's plan does
+    not grow with every branch that reads them.
+    """
 
     def __init__(self, spark, root):
-        self.notes = J.recipe_notes(spark, root)
-        self.recipes = V.recipe_catalog(self.notes)
-        self.supply = J.supply(spark, root)
-        self.depleted = J.depleted(spark, root)
-        self.pantry = J.pantry(spark, root)
-        self.log = meal_log(spark, root)
-        self.requests = requests(spark, root)
-        self.available = V.available_supply(self.supply, self.depleted)
-        self.pacing = P.usage_pacing(self.log, self.supply, self.depleted)
-        self.slots = M.planning_slots(self.requests)
-        self.eligible = M.eligible_recipes(self.requests, self.recipes, self.available, self.log)
+        self.spark, self.root = spark, root
+        self._memo = {}
+
+    def _get(self, name, make):
+        if name not in self._memo:
+            self._memo[name] = cut_lineage(make())
+        return self._memo[name]
+
+    @property
+    def notes(self):
+        return J.recipe_notes(self.spark, self.root)
+
+    @property
+    def recipes(self):
+        return self._get("recipes", lambda: V.recipe_catalog(self.notes))
+
+    @property
+    def supply(self):
+        return self._get("supply", lambda: J.supply(self.spark, self.root))
+
+    @property
+    def depleted(self):
+        return self._get("depleted", lambda: J.depleted(self.spark, self.root))
+
+    @property
+    def pantry(self):
+        return self._get("pantry", lambda: J.pantry(self.spark, self.root))
+
+    @property
+    def log(self):
+        return meal_log(self.spark, self.root)
+
+    @property
+    def requests(self):
+        return requests(self.spark, self.root)
+
+    @property
+    def available(self):
+        return V.available_supply(self.supply, self.depleted)
+
+    @property
+    def pacing(self):
+        return self._get("pacing", lambda: P.usage_pacing(self.log, self.supply, self.depleted))
+
+    @property
+    def slots(self):
+        return M.planning_slots(self.requests)
+
+    @property
+    def eligible(self):
+        return self._get("eligible", lambda: M.eligible_recipes(self.requests, self.recipes, self.available,
+                                                                self.log))
 
     def ranked(self):
         return M.rank_candidates(self.slots, self.eligible, self.pacing, self.requests)
 
     def plan(self):
-        return M.weekly_meal_plan(self.slots, self.ranked(), self.eligible, self.pacing)
+        return self._get("plan", lambda: M.weekly_meal_plan(self.slots, self.ranked(), self.eligible,
+                                                            self.pacing))
 
     def ingredients(self):
-        return V.recipe_ingredients(self.notes)
+        return self._get("ingredients", lambda: V.recipe_ingredients(self.notes))
 
     def on_hand(self):
         return G.on_hand_names(self.supply, self.pantry)

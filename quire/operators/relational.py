@@ -12,9 +12,10 @@ def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     The counts come from a partial aggregate joined back on the key (null-safe),
     not a window, so a key with many rows is counted map-side.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dupcnt")).filter(F.col("dupcnt") > 1)
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "inner").select(*[df[c] for c in df.columns], counts["dupcnt"])
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dupcnt")).filter(F.col("dupcnt") > 1)
+              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "dupcnt"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return df.join(counts, cond, "inner").select(*df.columns, "dupcnt")
 
 
 def bucketed_number(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,

@@ -39,9 +39,12 @@ def work_dir(spark: SparkSession) -> str:
     later calls agree; on a cluster the setting is required, because a
     machine-local folder would not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
+        d = sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
     master = spark.sparkContext.master
@@ -56,3 +59,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one written table."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches then read the written rows instead of each re-running the plan
+    that made them, and a lost executor re-reads files rather than recomputing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
