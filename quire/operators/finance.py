@@ -35,29 +35,34 @@ def latest_scenarios(scenarios: DataFrame) -> DataFrame:
 
 
 def scenario_metrics(scenarios: DataFrame, rates: dict | None = None) -> DataFrame:
-    """Monthly gross, taxes, insurance, retirement, net, giving, gifts and remainder per scenario."""
+    """Monthly gross, taxes, insurance, retirement, net, giving, gifts and remainder per scenario.
+
+    Every amount is first formed exactly as a yearly decimal (cents times
+    rates), then divided by 12 at a scale of 13 digits and rounded half-up to
+    cents once, so no intermediate rounding can move the final cent.
+    """
     r = dict(DEFAULT_RATES, **(rates or {}))
     s = latest_scenarios(scenarios)
-    tax = sum(float(x) for x in r["tax_rates"])
+    tax = _dec(round(sum(float(x) for x in r["tax_rates"]), 6))
     total_a = F.col("salary_a") + F.col("extra_a")
     total_b = F.coalesce(F.col("salary_b"), F.lit(0).cast("decimal(18,2)")) + F.col("extra_b")
     yearly = total_a + total_b
-    gross = yearly / 12
-    taxes = yearly * _dec(round(tax, 6)) / 12
-    insurance = _dec(r["insurance_per_cheque"]) * F.col("pay_periods_b") / 12
-    retirement = total_a / 12 * _dec(r["retirement_a"]) + total_b / 12 * _dec(r["retirement_b"])
-    net = gross - taxes - insurance - retirement
-    giving = gross * _dec(r["giving"])
-    gifts = _dec(r["gifts"])
-    remainder = net - giving - gifts
-
-    def cents(c):
-        return F.round(c, 2).cast("decimal(18,2)")
-
-    return s.select("owner_id", "seq", "name", cents(yearly).alias("yearly_gross"), cents(gross).alias("gross"),
-                    cents(taxes).alias("taxes"), cents(insurance).alias("insurance"),
-                    cents(retirement).alias("retirement"), cents(net).alias("net"), cents(giving).alias("giving"),
-                    cents(gifts).alias("gifts"), cents(remainder).alias("remainder"),
+    taxes_y = yearly * tax
+    insurance_y = _dec(r["insurance_per_cheque"]) * F.col("pay_periods_b")
+    retirement_y = total_a * _dec(r["retirement_a"]) + total_b * _dec(r["retirement_b"])
+    net_y = yearly - taxes_y - insurance_y - retirement_y
+    giving_y = yearly * _dec(r["giving"])
+    gifts_y = _dec(r["gifts"]) * 12
+    remainder_y = net_y - giving_y - gifts_y
+
+    def monthly(c):
+        return F.round(c.cast("decimal(28,10)") / F.lit(12), 2).cast("decimal(18,2)")
+
+    return s.select("owner_id", "seq", "name", F.round(yearly, 2).cast("decimal(18,2)").alias("yearly_gross"),
+                    monthly(yearly).alias("gross"), monthly(taxes_y).alias("taxes"),
+                    monthly(insurance_y).alias("insurance"), monthly(retirement_y).alias("retirement"),
+                    monthly(net_y).alias("net"), monthly(giving_y).alias("giving"), monthly(gifts_y).alias("gifts"),
+                    monthly(remainder_y).alias("remainder"),
                     F.lit(r["pay_periods_a"]).cast("int").alias("pay_periods_a"),
                     F.col("pay_periods_b").cast("int").alias("pay_periods_b"))
 
