@@ -171,3 +171,52 @@ def test_field_changes_same_value_gives_nothing(spark):
     df = spark.createDataFrame([('{"a": [1, 2]}',)], "p string").select(F.parse_json("p").alias("v"))
     r = df.select(F.size(field_changes(F.col("v"), F.col("v"))).alias("n")).first()
     assert r.n == 0
+
+
+def test_weekly_plan_equals_unpruned_greedy(spark, data_dir):
+    import os
+    from collections import defaultdict
+    small = os.path.join(data_dir, "sf0.01")
+
+    from quire.jobs import plans
+    from quire.plans.menu import PROTEIN_GROUPS
+    x = plans._Inputs(spark, small)
+    ranked = x.ranked().select("request_id", "day_no", "note_id", "meal", "protein", "status", "rank").collect()
+    eligible = x.eligible.select("request_id", "note_id", "meal", "protein", "path", "owner_id").collect()
+    pace = {(r.owner_id, r.name): r.status for r in x.pacing.collect()}
+    slots = x.slots.select("request_id", "day_no").collect()
+    days, pools, files = defaultdict(list), defaultdict(list), defaultdict(list)
+    for s in slots:
+        days[s.request_id].append(s.day_no)
+    for r in ranked:
+        pools[(r.request_id, r.day_no)].append(r)
+    for e in eligible:
+        files[e.request_id].append(e)
+    exp = set()
+    for rid, ds in days.items():
+        el = sorted(files[rid], key=lambda e: (e.path, e.note_id))
+        non_ahead = sum(1 for e in el if pace.get((e.owner_id, e.protein), "ON_TRACK") != "AHEAD")
+        used, groups, capped = set(), [], 0
+        for d in sorted(ds):
+            pool = sorted(pools[(rid, d)], key=lambda r: r.rank)
+            pick = tier = None
+            for r in pool:
+                g = PROTEIN_GROUPS.get(r.protein, r.protein)
+                if r.meal in used or (r.status == "AHEAD" and non_ahead > len(ds)) or (groups and groups[-1] == g) \
+                        or (r.protein == "Chicken Breast" and capped >= 2):
+                    continue
+                pick, tier = r, 1
+                break
+            if pick is None:
+                pick, tier = next(((r, 2) for r in pool if r.meal not in used), (None, None))
+            if pick is None:
+                pick, tier = next(((e, 3) for e in el if e.meal not in used), (None, None))
+            if pick is None:
+                continue
+            used.add(pick.meal)
+            groups.append(PROTEIN_GROUPS.get(pick.protein, pick.protein))
+            capped += pick.protein == "Chicken Breast"
+            exp.add((rid, d, pick.note_id, tier))
+    got = {(r.request_id, r.day_no, r.note_id, r.tier) for r in x.plan().collect()}
+    assert got == exp
+    assert {t for *_, t in got} >= {1, 2}
