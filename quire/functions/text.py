@@ -27,17 +27,22 @@ def normalize_newlines(c) -> Column:
     return F.regexp_replace(col(c), "\r\n?", "\n")
 
 
+# The characters Python's str.strip() removes by default.
+WHITESPACE = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680\u2000\u2001\u2002\u2003"
+              "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing whitespace of any kind (Unicode aware)."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing whitespace of any kind (a character-set trim, no regex)."""
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def rstrip(c) -> Column:
-    return F.regexp_replace(col(c), r"(?U)\s+$", "")
+    return F.rtrim(col(c), F.lit(WHITESPACE))
 
 
 def lstrip(c) -> Column:
-    return F.regexp_replace(col(c), r"(?U)^\s+", "")
+    return F.ltrim(col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c) -> Column:

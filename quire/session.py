@@ -61,12 +61,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared work folder and return it read back.
 
     Used where one intermediate result feeds several branches of a job: the
     branches then read the written rows instead of each re-running the plan
-    that made them, and a lost executor re-reads files rather than recomputing.
+    that made them, the plan is computed once (an RDD checkpoint would compute
+    it twice), and a lost executor re-reads files rather than recomputing.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
