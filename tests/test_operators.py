@@ -220,3 +220,29 @@ def test_weekly_plan_equals_unpruned_greedy(spark, data_dir):
     got = {(r.request_id, r.day_no, r.note_id, r.tier) for r in x.plan().collect()}
     assert got == exp
     assert {t for *_, t in got} >= {1, 2}
+
+
+def test_silence_stream_with_watermark_any_arrival_order(spark, tmp_path):
+    # made-up audio delivered in random order across files; a later chunk of another stream
+    # moves the watermark past both streams so they are decided
+    rnd = random.Random(4)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = []
+    for sid, n in ((1, 90), (2, 60)):
+        for q in range(1, n + 1):
+            if q == 40:
+                continue
+            loud = q < 20 or (sid == 2 and q % 25 == 0)
+            rows.append((sid, q, t0 + dt.timedelta(seconds=q), [(0.2 if loud else 0.001)] * 1024))
+    rnd.shuffle(rows)
+    schema = "stream_id long, seq long, captured_at timestamp, samples array<float>"
+    src = tmp_path / "src"
+    for part in (rows[i::4] for i in range(4)):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(src))
+    out, ck = fresh_path(spark, "wm"), fresh_path(spark, "wm-ck")
+    St.run_silence(spark, str(src), out, ck, max_files=1, delay="5 minutes")
+    spark.createDataFrame([(3, 1, t0 + dt.timedelta(days=1), [0.2] * 1024)], schema).coalesce(1) \
+        .write.mode("append").parquet(str(src))
+    St.run_silence(spark, str(src), out, ck, max_files=1, delay="5 minutes")
+    got = St.run_silence(spark, str(src), out, ck, max_files=1, delay="5 minutes").collect()
+    assert sorted((r.stream_id, r.stop_seq) for r in got) == [(1, 51)]
