@@ -31,12 +31,14 @@ def bucketed_number(df: DataFrame, keys: list[str], order: list[Column], bucket:
     counts = x.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     wo = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_b") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wo), F.lit(0))).drop("_n")
+    offsets = (counts.withColumn("_off", F.coalesce(F.sum("_n").over(wo), F.lit(0)))
+               .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_kb"), "_off"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("_b").eqNullSafe(F.col("_kb"))]
     wr = Window.partitionBy(*keys, "_b").orderBy(*order)
     f = F.row_number() if fn == "row_number" else F.rank()
-    return (x.join(offsets, [*keys, "_b"])
+    return (x.join(offsets, cond)
             .withColumn(name, (f.over(wr) + F.col("_off")).cast("long"))
-            .drop("_b", "_off"))
+            .drop("_b", "_off", "_kb", *[f"_k{i}" for i in range(len(keys))]))
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -61,7 +61,7 @@ def test_bullet_nesting_matches_stack_rule(spark):
 def test_rank_within_equals_plain_window(spark):
     rnd = random.Random(3)
     base = dt.datetime(2025, 1, 1)
-    rows = [(i, rnd.choice([1, 2, 2, 2, 3]), base + dt.timedelta(hours=rnd.randint(0, 200))) for i in range(400)]
+    rows = [(i, rnd.choice([1, 2, 2, 2, 3, None]), base + dt.timedelta(hours=rnd.randint(0, 200))) for i in range(400)]
     df = spark.createDataFrame(rows, "event_id long, calendar_id long, start_ts timestamp")
     fast = R.bucketed_number(df, ["calendar_id"], [F.col("start_ts")], F.to_date("start_ts"), "rank", "ranking")
     plain = df.withColumn("ranking", F.rank().over(Window.partitionBy("calendar_id").orderBy("start_ts")))
