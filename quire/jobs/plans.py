@@ -210,3 +210,13 @@ def replace_table(spark: SparkSession, root: str, name: str = "meal_weeks",
     from quire.operators.relational import replace_table as rt
     df = P.first_entry_per_week(meal_log(spark, root)).select("owner_id", "week_of", "entry_seq", "n_saved")
     return rt(spark, df, name, comment, fresh_path(spark, name))
+
+
+def plan_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's plan laid out as meal, checklist and week page blocks."""
+    x = _Inputs(spark, root)
+    plan = x.plan()
+    sides = M.assign_sides(plan, V.recipe_addins(x.notes), x.supply)
+    shopping = G.shopping_list(plan, x.ingredients(), x.on_hand(), x.pantry)
+    steps = G.annotate_steps(V.recipe_steps(x.notes))
+    return G.plan_blocks(plan, sides, x.ingredients(), steps, shopping)
