@@ -64,7 +64,8 @@ class _Inputs:
 
     @property
     def notes(self):
-        return J.recipe_notes(self.spark, self.root)
+        """Parsed recipe notes (front matter and JSON), written once per job."""
+        return self._get("parsed_recipes", lambda: V.parse_recipes(J.recipe_notes(self.spark, self.root)))
 
     @property
     def recipes(self):
