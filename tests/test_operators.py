@@ -246,3 +246,16 @@ def test_silence_stream_with_watermark_any_arrival_order(spark, tmp_path):
     St.run_silence(spark, str(src), out, ck, max_files=1, delay="5 minutes")
     got = St.run_silence(spark, str(src), out, ck, max_files=1, delay="5 minutes").collect()
     assert sorted((r.stream_id, r.stop_seq) for r in got) == [(1, 51)]
+
+
+def test_candidate_ranks_equal_plain_window(spark, data_dir):
+    import os
+
+    from quire.jobs import plans
+    x = plans._Inputs(spark, os.path.join(data_dir, "sf0.01"))
+    r = x.ranked()
+    tie = F.xxhash64(F.lit(7), "request_id", "day_no", "note_id")
+    w = Window.partitionBy("request_id", "day_no").orderBy("score", tie, "note_id")
+    plain = r.withColumn("plain", F.row_number().over(w))
+    assert plain.filter(F.col("plain") != F.col("rank")).count() == 0
+    assert r.count() > 0
