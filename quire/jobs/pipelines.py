@@ -46,12 +46,14 @@ def _pages(spark, root):
 
 
 def plan_ingest(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
+    """Insert, skip or overwrite decision for every parsed inbox note."""
     inbox = _labelled(spark, root, "inbox")
     archived = spark.createDataFrame([], "domain string, filename string")
     return I.plan_ingest(inbox, _pages(spark, root), archived, force)
 
 
 def update_link_index(spark: SparkSession, root: str) -> DataFrame:
+    """The domain link index after adding the inbox notes that will be inserted."""
     index = I.link_index(_pages(spark, root))
     inserted = plan_ingest(spark, root).filter("action = 'insert'")
     return I.update_link_index(index, inserted)

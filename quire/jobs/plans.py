@@ -15,22 +15,27 @@ from quire.sources.tables import read_table
 
 
 def meal_log(spark, root):
+    """The weekly meal log."""
     return read_table(spark, root, "meal_log")
 
 
 def requests(spark, root):
+    """The weekly plan requests."""
     return read_table(spark, root, "plan_requests")
 
 
 def latest_meal_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's 26 newest meal-log entries."""
     return P.latest_entries(meal_log(spark, root), 26)
 
 
 def first_entry_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """The first saved meal-log entry per household and week."""
     return P.first_entry_per_week(meal_log(spark, root))
 
 
 def usage_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Use of each supplied protein in the latest 26 entries against its delivery schedule."""
     return P.usage_pacing(meal_log(spark, root), J.supply(spark, root), J.depleted(spark, root))
 
 
@@ -42,6 +47,7 @@ def write_pacing(pacing: DataFrame, path: str) -> str:
 
 
 def planning_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Each plan request's weekdays with busy nights, nights out removed, and the season."""
     return M.planning_slots(requests(spark, root))
 
 
@@ -123,10 +129,12 @@ class _Inputs:
 
 
 def eligible_recipes(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's dinner recipes that are available, not eaten lately and not avoided."""
     return _Inputs(spark, root).eligible.select("request_id", "owner_id", "note_id", "meal", "protein")
 
 
 def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Score and rank of every eligible recipe for every planning slot."""
     return _Inputs(spark, root).ranked().select("request_id", "day_no", "note_id", "score", "rank")
 
 
@@ -170,6 +178,7 @@ def append_plan_to_log(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def assign_sides(spark: SparkSession, root: str) -> DataFrame:
+    """Side vegetable, thaw list and rice note for every planned meal."""
     x = _Inputs(spark, root)
     return M.assign_sides(x.plan(), V.recipe_addins(x.notes), x.supply)
 
@@ -179,28 +188,34 @@ def _ingredients(spark, root):
 
 
 def categorize_items(spark: SparkSession, root: str) -> DataFrame:
+    """Store section of every recipe ingredient."""
     return G.categorize_items(_ingredients(spark, root))
 
 
 def flag_substitutions(spark: SparkSession, root: str) -> DataFrame:
+    """Gluten-free and dairy-free flags and display line of every recipe ingredient."""
     return G.flag_substitutions(_ingredients(spark, root))
 
 
 def exclude_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe ingredients left to buy after supplies and always-on-hand items."""
     on_hand = G.on_hand_names(J.supply(spark, root), J.pantry(spark, root))
     return G.exclude_on_hand(_ingredients(spark, root), on_hand)
 
 
 def annotate_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe steps with the amounts of the ingredients they mention."""
     return G.annotate_steps(V.recipe_steps(J.recipe_notes(spark, root)))
 
 
 def shopping_list(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's shopping list by store section."""
     x = _Inputs(spark, root)
     return G.shopping_list(x.plan(), x.ingredients(), x.on_hand(), x.pantry)
 
 
 def consolidate_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's ingredients summed across meals in common units and whole packages."""
     x = _Inputs(spark, root)
     return G.consolidate_quantities(x.plan(), x.ingredients(), x.pantry)
 

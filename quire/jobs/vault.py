@@ -11,54 +11,67 @@ AS_OF = "2026-07-01"
 
 
 def scan_notes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per vault file with collection, name, stem and LF-only text."""
     return V.scan_notes(vault_notes(spark, root))
 
 
 def frontmatter_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every note's front matter as typed key-value rows."""
     return V.frontmatter_table(vault_notes(spark, root))
 
 
 def recipe_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Recipe notes, one row per note."""
     return vault_notes(spark, root, collections=["recipes"])
 
 
 def recipe_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Typed recipe table of the tagged recipe notes."""
     return V.recipe_catalog(recipe_notes(spark, root))
 
 
 def supply(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's supply rows (name, schedule, kind)."""
     return V.supply_table(vault_notes(spark, root, collections=["supply"], filename="last_order.md"))
 
 
 def depleted(spark: SparkSession, root: str) -> DataFrame:
+    """Proteins each household recorded as running out early."""
     return V.depleted_supplies(vault_notes(spark, root, collections=["supply"], filename="next_order_notes.md"))
 
 
 def supply_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's supply rows (name, schedule, kind)."""
     return supply(spark, root)
 
 
 def depleted_supplies(spark: SparkSession, root: str) -> DataFrame:
+    """Proteins each household recorded as running out early."""
     return depleted(spark, root)
 
 
 def available_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Supplied proteins minus depleted ones, per household."""
     return V.available_supply(supply(spark, root), depleted(spark, root))
 
 
 def pantry(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's weekly staples and always-on-hand items."""
     return V.pantry_items(vault_notes(spark, root, collections=["pantry"]))
 
 
 def pantry_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's weekly staples and always-on-hand items."""
     return pantry(spark, root)
 
 
 def raw_notes(spark: SparkSession, root: str, collections=("raw", "inbox")) -> DataFrame:
+    """Raw and inbox notes, one row per note."""
     return vault_notes(spark, root, collections=list(collections))
 
 
 def raw_document_table(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Raw and inbox notes parsed into title, date, source, body, summary and transcript."""
     return V.raw_document_table(raw_notes(spark, root), as_of)
 
 
