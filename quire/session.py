@@ -13,7 +13,8 @@ def build_session(app: str = "quire", master: str | None = None,
     """A session with the settings every job here relies on.
 
     UTC session time, ANSI semantics (Spark's default), adaptive execution with
-    partition coalescing and skew-join splitting, and no web UI.
+    partition coalescing and skew-join splitting, the RocksDB state store for
+    streams (their de-duplication state grows with the keys seen), and no web UI.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -23,7 +24,9 @@ def build_session(app: str = "quire", master: str | None = None,
           .config("spark.sql.adaptive.enabled", "true")
           .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
-          .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+          .config("spark.sql.streaming.stateStore.providerClass",
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if driver_memory:
         b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
