@@ -64,12 +64,14 @@ def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def header_fields(spark: SparkSession, root: str) -> DataFrame:
     """Bold-labelled header fields (title, URL, speaker, series, passages) of each transcript."""
-    return C.header_fields(transcript_notes(spark, root))
+    notes = vault_notes(spark, root, collections=["transcripts"], dedup=False)
+    return C.header_fields(notes).dropDuplicates(["note_id"])
 
 
 def resolve_references(spark: SparkSession, root: str) -> DataFrame:
     """Each transcript's main book-and-chapter reference from its opening text."""
-    return C.resolve_references(transcript_notes(spark, root))
+    notes = vault_notes(spark, root, collections=["transcripts"], dedup=False)
+    return C.resolve_references(notes).dropDuplicates(["note_id"])
 
 
 def split_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -97,16 +99,21 @@ def order_series(spark: SparkSession, root: str) -> DataFrame:
     return C.order_series(program_notes(spark, root))
 
 
+def audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows, with note copies removed from the (small) results rather than the texts."""
+    return C.completeness_audit(vault_notes(spark, root, prefix="program_", dedup=False)).dropDuplicates(["note_id"])
+
+
 def completeness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Status of every program-day note's workout-plan section, with detail and preview."""
-    return C.completeness_audit(program_notes(spark, root))
+    return audit(spark, root)
 
 
 def completeness_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Complete and incomplete program-day notes per program and overall."""
-    return C.completeness_rollup(C.completeness_audit(program_notes(spark, root)))
+    return C.completeness_rollup(audit(spark, root))
 
 
 def workout_audit_report(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown audit report per program."""
-    return C.workout_audit_report(C.completeness_audit(program_notes(spark, root)))
+    return C.workout_audit_report(audit(spark, root))

@@ -31,13 +31,17 @@ def recipe_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supply(spark: SparkSession, root: str) -> DataFrame:
-    """Each household's supply rows (name, schedule, kind)."""
-    return V.supply_table(vault_notes(spark, root, collections=["supply"], filename="last_order.md"))
+    """Each household's supply rows (name, schedule, kind).
+
+    The latest note per owner is picked by a window, so copies of a note need no separate removal.
+    """
+    return V.supply_table(vault_notes(spark, root, collections=["supply"], filename="last_order.md", dedup=False))
 
 
 def depleted(spark: SparkSession, root: str) -> DataFrame:
-    """Proteins each household recorded as running out early."""
-    return V.depleted_supplies(vault_notes(spark, root, collections=["supply"], filename="next_order_notes.md"))
+    """Proteins each household recorded as running out early (the result is distinct, so copies vanish)."""
+    return V.depleted_supplies(vault_notes(spark, root, collections=["supply"], filename="next_order_notes.md",
+                                           dedup=False))
 
 
 def supply_table(spark: SparkSession, root: str) -> DataFrame:

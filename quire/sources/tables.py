@@ -31,13 +31,26 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def parallel(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the scan yields fewer partitions.
+
+    A large input already arrives in many file splits and is left alone; a
+    small one (a few files) would otherwise be parsed by a few tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def vault_notes(spark: SparkSession, root: str, collections=None, prefix: str | None = None,
                 filename: str | None = None,
-                columns=("note_id", "owner_id", "path", "collection", "filename", "text", "modified_at")) -> DataFrame:
+                columns=("note_id", "owner_id", "path", "collection", "filename", "text", "modified_at"),
+                dedup: bool = True) -> DataFrame:
     """Vault notes, one row per note_id, optionally limited to collections.
 
     Rows with the same note_id are copies of one scan, so any one of them is
-    kept. The rows are first spread by note_id (see :func:`spread`), which the
+    kept. Jobs whose results are small and keyed by note can pass
+    ``dedup=False`` and remove copies from their results instead, which
+    avoids shuffling the note texts. The rows are first spread by note_id (see :func:`spread`), which the
     de-duplication reuses. The collection and file-name predicates are applied
     first, where Parquet pushes them into the scan.
     """
@@ -48,4 +61,6 @@ def vault_notes(spark: SparkSession, root: str, collections=None, prefix: str |
         df = df.filter(F.col("collection").startswith(prefix))
     if filename is not None:
         df = df.filter(F.col("filename") == filename)
+    if not dedup:
+        return parallel(df.select(*columns))
     return spread(df.select(*columns), "note_id").dropDuplicates(["note_id"])
