@@ -90,3 +90,16 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, comment: str, p
     escaped = comment.replace("'", "\\'")
     spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
     return spark.table(name)
+
+
+def ordered_concat(df: DataFrame, keys: list[str], order: list[str], text: str, sep: str = "\n\n",
+                   header: str | None = None) -> DataFrame:
+    """Join each group's texts in ``order`` with ``sep``, each optionally preceded by its header line.
+
+    Used to assemble a document from its sections, a bundle of lessons or a
+    transcript from its segments. Each group becomes one row, so a group is
+    as large as the document it assembles.
+    """
+    part = F.concat_ws("\n", F.col(header), F.col(text)) if header else F.col(text)
+    parts = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], part.alias("_t"))))
+    return df.groupBy(*keys).agg(F.array_join(F.transform(parts, lambda x: x["_t"]), sep).alias("text"))

@@ -259,3 +259,11 @@ def test_candidate_ranks_equal_plain_window(spark, data_dir):
     plain = r.withColumn("plain", F.row_number().over(w))
     assert plain.filter(F.col("plain") != F.col("rank")).count() == 0
     assert r.count() > 0
+
+
+def test_ordered_concat_assembles_in_order(spark):
+    # made-up sections of two drafts, given out of order
+    rows = [(1, 2, "B", "second"), (1, 1, "A", "first"), (2, 1, None, "only"), (1, 3, "C", "third")]
+    df = spark.createDataFrame(rows, "doc long, pos int, head string, body string")
+    got = {r.doc: r.text for r in R.ordered_concat(df, ["doc"], ["pos"], "body", "\n\n", "head").collect()}
+    assert got == {1: "A\nfirst\n\nB\nsecond\n\nC\nthird", 2: "only"}
