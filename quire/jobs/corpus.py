@@ -29,19 +29,24 @@ def block_tree_depth(spark: SparkSession, root: str) -> DataFrame:
     return C.block_tree_depth(program_notes(spark, root))
 
 
-def publish_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Outbox rows: each program day's top-level blocks in ordered batches of 100."""
+def batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each program day's top-level blocks in ordered batches of 100."""
     return C.publish_batches(program_notes(spark, root))
 
 
+def publish_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox written keyed by (note_id, batch_no) to a new path, and read back."""
+    return spark.read.parquet(write_outbox(spark, root))
+
+
 def write_outbox(spark: SparkSession, root: str, outbox_path: str | None = None) -> str:
     """Write the next outbox snapshot keyed by (note_id, batch_no) to a new path.
 
     Notes published again replace all their earlier batches; the previous
     snapshot (if given) is read, never overwritten.
     """
-    batches = publish_batches(spark, root)
-    nxt = C.replace_batches(spark.read.parquet(outbox_path), batches) if outbox_path else batches
+    new = batches(spark, root)
+    nxt = C.replace_batches(spark.read.parquet(outbox_path), new) if outbox_path else new
     out = fresh_path(spark, "outbox")
     nxt.repartition("note_id").sortWithinPartitions("note_id", "batch_no").write.parquet(out)
     return out

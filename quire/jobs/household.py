@@ -23,7 +23,11 @@ def events(spark, root):
 
 
 def validate_event_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Event requests validated, with resolved dates, UTC instants and a reason for each rejection."""
+    """Event requests validated, with resolved dates, UTC instants and a reason for each rejection.
+
+    Rejected requests are also written to a new quarantine path.
+    """
+    quarantine_requests(spark, root)
     return K.validate_event_requests(read_table(spark, root, "event_requests")).drop("notes", "invite_override")
 
 
@@ -46,11 +50,19 @@ def search_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_matching_events(spark: SparkSession, root: str, confirm: bool = True) -> DataFrame:
-    """Count the matches, then return the next snapshot without them (or the matches in list mode)."""
+    """Count the matches, then write the next snapshot without them to a new path and return it.
+
+    In list mode (``confirm`` false) the matches and their count are returned and nothing is written.
+    """
     ev = events(spark, root)
     matches = K.search_events(ev, **SEARCH)
     nxt, _ = K.delete_matching(ev, matches, confirm)
-    return nxt.select("event_id", "calendar_id", "title", "start_ts", "end_ts", "n_removed")
+    cols = ["event_id", "calendar_id", "title", "start_ts", "end_ts", "n_removed"]
+    if not confirm:
+        return nxt.select(*cols)
+    out = fresh_path(spark, "calendar_entries")
+    nxt.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select(*cols)
 
 
 def write_calendar_snapshot(spark: SparkSession, root: str, path: str | None = None) -> str:

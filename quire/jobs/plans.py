@@ -35,8 +35,12 @@ def first_entry_per_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_pacing(spark: SparkSession, root: str) -> DataFrame:
-    """Use of each supplied protein in the latest 26 entries against its delivery schedule."""
-    return P.usage_pacing(meal_log(spark, root), J.supply(spark, root), J.depleted(spark, root))
+    """Use of each supplied protein in the latest 26 entries against its delivery schedule.
+
+    The pacing table is written clustered by owner to a new path and returned as read back.
+    """
+    pacing = P.usage_pacing(meal_log(spark, root), J.supply(spark, root), J.depleted(spark, root))
+    return spark.read.parquet(write_pacing(pacing, fresh_path(spark, "pacing")))
 
 
 def write_pacing(pacing: DataFrame, path: str) -> str:

@@ -75,8 +75,14 @@ def raw_notes(spark: SparkSession, root: str, collections=("raw", "inbox")) -> D
 
 
 def raw_document_table(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Raw and inbox notes parsed into title, date, source, body, summary and transcript."""
-    return V.raw_document_table(raw_notes(spark, root), as_of)
+    """Raw and inbox notes parsed into title, date, source, body, summary and transcript.
+
+    Notes without front matter are written to a new quarantine path with reason ``no_frontmatter``.
+    """
+    from quire.session import fresh_path
+    notes = raw_notes(spark, root)
+    V.raw_document_rejects(notes).write.mode("errorifexists").parquet(fresh_path(spark, "raw-quarantine"))
+    return V.raw_document_table(notes, as_of)
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
