@@ -157,9 +157,19 @@ def profile_diff(spark: SparkSession, root: str) -> DataFrame:
     return L.profile_diff(read_table(spark, root, "voice_profiles"))
 
 
-def merge_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Each author's newest profile folded into the previous one, allow-listed fields only."""
-    return L.merge_profile(read_table(spark, root, "voice_profiles"))
+def merge_profile(spark: SparkSession, root: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Each author's newest profile folded into the previous one, allow-listed fields only.
+
+    The merged fields are written to a new path, with a stamp (date and source
+    versions) for every author whose profile changed; the merged rows are
+    returned as read back.
+    """
+    profiles = read_table(spark, root, "voice_profiles")
+    out = fresh_path(spark, "merged-profiles")
+    L.merge_profile(profiles).write.parquet(out)
+    merged = spark.read.parquet(out)
+    L.merge_stamps(profiles, merged, as_of).write.parquet(fresh_path(spark, "profile-stamps"))
+    return merged
 
 
 def style_profile(spark: SparkSession, root: str) -> DataFrame:
