@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, main_text, metric_search, mixture, packing, sketches, token_counts, url_rules, web_archive
+from quire.llm import language, main_text, metric_search, mixture, near_duplicates, packing, sketches, token_counts, url_rules, web_archive
 from quire.sources.tables import read_table
 
 #: Length of a training sequence, and the id that ends each document in it.
@@ -45,6 +45,11 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return web_archive.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their three-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, root, "documents"), "doc_id", "text", 3, 85)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences."""
     pieces = packing.token_pieces(read_table(spark, root, "documents"), "doc_id", "text", tokenizer_path(), SEQUENCE_TOKENS, END_ID)
