@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.session import cut_lineage
 
-#: Rules that share a block on average, and the most blocks (8 MB) that the filter may have.
+#: Rules that share a block on average, and the most blocks that the filter may have: 2**20 rows of two numbers, which bounds what is broadcast.
 #: With more rules than that, more keys pass the filter; the join still decides exactly.
 RULES_PER_BLOCK, MOST_BLOCKS = 4, 1 << 20
 
@@ -37,13 +37,13 @@ def _bits(key: Column) -> Column:
     return bits
 
 
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block")
+
+
 def bloom_blocks(rules: DataFrame, key: str, blocks: int) -> DataFrame:
-    """One row holding the filter as an array of ``blocks`` 64-bit blocks."""
-    block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-    filled = rules.groupBy(block.alias("block")).agg(F.bit_or(_bits(F.col(key))).alias("bits"))
-    filled = filled.agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("filled"))
-    every = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.coalesce(F.try_element_at("filled", b), F.lit(0).cast("long")))
-    return filled.select(every.alias("blocks"), F.lit(0).alias("one"))
+    """(block, bits) for every block of the filter that has bits set: at most ``blocks`` rows."""
+    return rules.groupBy(_block(key, blocks)).agg(F.bit_or(_bits(F.col(key))).alias("bits"))
 
 
 def judge_urls(df: DataFrame, url: str, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
@@ -68,9 +68,9 @@ def judge_urls(df: DataFrame, url: str, rules: DataFrame, otherwise: str = "allo
     ends = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
     keys = (rows.select("_host", "_path").distinct().withColumn("labels", labels).withColumn("end", F.explode(ends))
             .withColumn("n", F.explode(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("_path"))))
-            .select("_host", "_path", F.concat("end", F.expr("substring(_path, 1, n)")).alias("key"), F.lit(0).alias("one")))
-    block = F.get("blocks", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
-    maybe = keys.join(F.broadcast(bloom), "one").filter(block.bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key"))).select("_host", "_path", "key")
+            .select("_host", "_path", F.concat("end", F.expr("substring(_path, 1, n)")).alias("key")))
+    bits = _bits(F.col("key"))
+    maybe = keys.select("*", _block("key", blocks)).join(F.broadcast(bloom), "block").filter(F.col("bits").bitwiseAND(bits) == bits).select("_host", "_path", "key")
     found = (maybe.join(rules, "key").groupBy("_host", "_path")
              .agg(F.max(F.struct(F.length("key").alias("n"), "host_length", "key", "verdict")).alias("best")))
     found = cut_lineage(found.select("_host", "_path", F.col("best.key").alias("rule"), F.col("best.verdict").alias("verdict")), "verdicts")
