@@ -27,7 +27,7 @@ def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of each repeated row."""
     groups = near_duplicates.group_near_duplicates(docs, "doc_id", "text")
-    kept = docs.join(groups.filter("kept").select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
     return kept.withColumn("_same", F.xxhash64("text")).dropDuplicates(["doc_id", "_same"]).select(docs.columns)
 
 
