@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from quire.llm.ragged import slices, text_bytes
 #: Longest context, in bytes.
 ORDER = 3
 #: About so many documents of each language are learned from, chosen by a hash of their key.
-LEARN_DOCUMENTS = 1500
+LEARN_DOCUMENTS = 1000
 UNDETERMINED = "und"
 
 
@@ -89,8 +88,8 @@ class ContextTrees:
         longest = np.unique(self._number(split(runs)[1:]))
         self.row = np.arange(k ** ORDER, dtype=np.int32) % k ** (ORDER - 1)
         self.row[longest] = k ** (ORDER - 1) + np.arange(len(longest))
-        tables = []
-        for language in self.languages:
+        self.bits = np.empty((k ** (ORDER - 1) + len(longest), k, len(self.languages)), np.float32)
+        for i, language in enumerate(self.languages):
             run, n = counts[language]
             last, *before = split(run)
             table = np.full((1, k), 1 / k)
@@ -98,8 +97,9 @@ class ContextTrees:
                 place = self._number(before[:order])
                 table = code_table(place, last, n, table[np.arange(k ** order) % len(table)])
             full = code_table(np.searchsorted(longest, self._number(before)), last, n, table[longest % len(table)])
-            tables.append(-np.log2(np.concatenate([table, full])))
-        self.bits = np.stack(tables, 2).astype(np.float32).reshape(-1, len(self.languages))
+            self.bits[:len(table), :, i] = -np.log2(table)
+            self.bits[len(table):, :, i] = -np.log2(full)
+        self.bits = self.bits.reshape(-1, len(self.languages))
 
     def _number(self, before: list[np.ndarray]) -> np.ndarray:
         """Contexts as numbers whose remainder by a power of the width is the shorter context."""
@@ -133,8 +133,9 @@ def learn(df: DataFrame, key: str, text: str, language: str, documents: int = LE
         return None
     place = F.pmod(F.xxhash64(F.lit("learn"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*(F.lit(x) for r in have for x in (r[0], min(1.0, documents / r[1]))))
-    counts = count_runs(rows.filter(place < F.element_at(share, F.col(language))), text, language).toPandas()
-    return ContextTrees({k: (g["run"].to_numpy(np.int64), g["n"].to_numpy(np.int64)) for k, g in counts.groupby("language")}) if len(counts) else None
+    counts = count_runs(rows.filter(place < F.element_at(share, F.col(language))), text, language).toArrow()
+    of = {k: counts.filter(pc.equal(counts["language"], k)) for k in pc.unique(counts["language"]).to_pylist()}
+    return ContextTrees({k: (t["run"].to_numpy(), t["n"].to_numpy()) for k, t in of.items()}) if of else None
 
 
 def identify_languages(df: DataFrame, text: str, trees: ContextTrees | None) -> DataFrame:
@@ -146,21 +147,22 @@ def identify_languages(df: DataFrame, text: str, trees: ContextTrees | None) ->
     """
     sent = df.sparkSession.sparkContext.broadcast(trees)
 
-    def judge(texts: pa.Array) -> pd.DataFrame:
+    def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         trees = sent.value
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
         if trees is None:
-            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         bits = trees.code_lengths(*text_bytes(texts))
-        best = bits.argmin(1)
         score = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
-        names = np.array(trees.languages, object)[best]
-        return pd.DataFrame({"lang_pred": np.where(letters, names, UNDETERMINED), "score": np.where(letters, score, 0.0)})
-
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        return pd.concat([judge(rows.column("text")) for rows in slices(batch, "text")], ignore_index=True)
+        names = np.array(trees.languages, object)[bits.argmin(1)]
+        return np.where(letters, names, UNDETERMINED), np.where(letters, score, 0.0)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        found = [judge(rows.column("text")) for rows in slices(batch, "text")]
+        names, scores = (np.concatenate(c) for c in zip(*found)) if found else ([], [])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
     judged = df.drop("lang_pred", "score").withColumn("_judged", identify(F.col(text)))
     return judged.select(*(c for c in judged.columns if c != "_judged"), "_judged.lang_pred", "_judged.score")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.llm.bloom import possible_members
 from quire.llm.components import Forest, components
 from quire.llm.ragged import mix, shingle_sets, slices
 from quire.llm.super_min_hash import signatures
@@ -63,7 +64,8 @@ def _full_sets(width: int):
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets, at = shingle_sets(rows.column("text"), width)
-                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([sets[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())], names=["id", "elements"])
+                elements = pa.array([sets[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], elements], names=["id", "group", "size", "elements"])
     return full
 
 
@@ -96,7 +98,8 @@ def _compare(percent: int):
             waiting.clear()
 
         for batch in batches:
-            for group, block, asks, i, elements in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = (row for part in slices(batch, "elements") for row in zip(*(c.to_pylist() for c in part.columns)))
+            for group, block, asks, i, elements in rows:
                 if (group, block) != now:
                     meet()
                     now, forest, asked = (group, block), Forest(), []
@@ -115,11 +118,10 @@ def _compare(percent: int):
     return compare
 
 
-def _linked(meetings: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
+def _linked(meetings: DataFrame, percent: int, name: str) -> DataFrame:
     """Compare those that ask with all others of their (group, block): links (a, b)."""
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = meetings.join(sets, "id").select("group", "block", "asks", "id", "elements")
-    rows = rows.repartition(parts, "group", "block").sortWithinPartitions("group", "block", F.desc("asks"))
+    parts = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = meetings.select("group", "block", "asks", "id", "elements").repartition(parts, "group", "block").sortWithinPartitions("group", "block", F.desc("asks"))
     return cut_lineage(rows.mapInArrow(_compare(percent), "a long, b long"), name)
 
 
@@ -137,29 +139,33 @@ def _links(df: DataFrame, key: str, text: str, classes: DataFrame, width: int, p
     # buckets with the same members are one
     buckets = (spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("members > 1")
                .groupBy("members", "first", "who").agg(F.min("bucket").alias("bucket")).drop("who"))
-    members = cut_lineage(spread.join(buckets, "bucket"), "buckets")
+    buckets = cut_lineage(buckets, "shared-buckets")
+    members = cut_lineage(possible_members(spread, buckets, "bucket").join(buckets, "bucket"), "buckets")
     clusters = components(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
     inside = clusters.union(clusters.select("component", "component").distinct())
     sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
     inside = cut_lineage(inside.join(sizes, "component"), "clusters")
 
-    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(inside.select("id"), "id")
-    sets = cut_lineage(texts.mapInArrow(_full_sets(width), "id long, elements binary"), "sets")
-    small = inside.filter(F.col("size") <= CLUSTER).select("id", F.col("component").alias("group"), F.lit(-1).alias("block"), F.lit(True).alias("asks"))
+    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = possible_members(texts, inside, "id").join(inside, "id").select("id", "component", "size", "text")
+    sets = cut_lineage(texts.mapInArrow(_full_sets(width), "id long, group long, size long, elements binary"), "sets")
+    small = sets.filter(F.col("size") <= CLUSTER).withColumns({"block": F.lit(-1), "asks": F.lit(True)})
+    links = _linked(small, percent, "alike")
+    sets = sets.filter(F.col("size") > CLUSTER).select("id", "elements")
 
     large = cut_lineage(members.join(inside.filter(F.col("size") > CLUSTER), "id").join(classes.select("id", "n"), "id")
                         .select("id", F.col("bucket").alias("group"), "members", "n"), "large")
+    if large.isEmpty():
+        return links
     # a set in many full buckets is like many others
     central = large.groupBy("id").agg(F.sum("members").alias("company"))
     ranked = large.join(central, "id").withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("company"), "id"))).filter(F.col("place") <= CENTRAL)
     parts = F.ceil(F.col("members") / 2048).cast("int")
     meetings = (ranked.select("id", "group", F.explode(F.sequence(F.lit(0), parts - 1)).alias("block"), F.lit(True).alias("asks"))
                 .union(large.join(ranked.select("id", "group"), ["id", "group"], "left_anti").select("id", "group", F.pmod(F.xxhash64("id"), parts).cast("int"), F.lit(False))))
-    links = _linked(small.union(meetings), sets, percent, "alike")
-    if large.isEmpty():
-        return links
+    near = _linked(meetings.join(sets, "id"), percent, "alike-central")
 
-    found = components(links).withColumnRenamed("component", "own")
+    found = components(near).withColumnRenamed("component", "own")
     placed = cut_lineage(large.join(found, "id", "left").withColumn("own", F.coalesce("own", "id")), "placed")
     main = (placed.groupBy("group", "own").count().groupBy("group").agg(F.max_by("own", F.struct("count", "own")).alias("main")))
     apart = placed.join(main, "group").filter("own != main")
@@ -169,7 +175,7 @@ def _links(df: DataFrame, key: str, text: str, classes: DataFrame, width: int, p
     asking = apart.select("id", "group", "block", F.lit(True).alias("asks"))
     others = (placed.join(spans, "group").filter((100 * F.col("n") >= percent * F.col("least")) & (percent * F.col("n") <= 100 * F.col("most")))
               .select("id", "group", "block").join(asking.drop("asks"), ["id", "group", "block"], "left_anti").withColumn("asks", F.lit(False)))
-    return links.union(_linked(asking.union(others), sets, percent, "alike-apart"))
+    return links.union(near).union(_linked(asking.union(others).join(sets, "id"), percent, "alike-apart"))
 
 
 def group_near_duplicates(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:

@@ -57,6 +57,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on between jobs; freed buffers shouldn't
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,8 @@
 
 A URL fits a rule if some end of its host and some start of its path spell the
 rule, so each URL has a few keys to look up. A blocked Bloom filter of the
-rules (every rule sets its bits in one 64-bit block) lets through the keys that
-may be rules, and an exact hash join with the rules removes the false hits.
+rules lets through the keys that may be rules, and an exact hash join with the
+rules removes the false hits.
 """
 
 from __future__ import annotations
@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.bloom import possible_members
 from quire.session import cut_lineage
 
-#: Rules that share a block on average, and the most blocks that the filter may have: 2**20 rows of two numbers, which bounds what is broadcast.
-#: With more rules than that, more keys pass the filter; the join still decides exactly.
-RULES_PER_BLOCK, MOST_BLOCKS = 4, 1 << 20
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -27,25 +24,6 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return F.translate(part("^([^/?#]*)"), _UPPER, _LOWER), part("^[^/?#]*([^?#]*)")
 
 
-def _bits(key: Column) -> Column:
-    """The four bits that a key sets in its block."""
-    h = F.xxhash64(key, F.lit(1))
-    bits = F.lit(0).cast("long")
-    for k in range(4):
-        # the number of places to shift by is a column, which only the SQL function takes
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 6 * k).bitwiseAND(F.lit(63)).cast("int")))
-    return bits
-
-
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block")
-
-
-def bloom_blocks(rules: DataFrame, key: str, blocks: int) -> DataFrame:
-    """(block, bits) for every block of the filter that has bits set: at most ``blocks`` rows."""
-    return rules.groupBy(_block(key, blocks)).agg(F.bit_or(_bits(F.col(key))).alias("bits"))
-
-
 def judge_urls(df: DataFrame, url: str, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """``df`` with host, path, rule and verdict.
 
@@ -61,17 +39,13 @@ def judge_urls(df: DataFrame, url: str, rules: DataFrame, otherwise: str = "allo
     host, path = host_and_path(url)
     new = ["host", "path", "rule", "verdict"]
     rows = df.withColumns({"_host": host, "_path": path}).drop(*new)
-    blocks = min(MOST_BLOCKS, max(1, -(-rules.count() // RULES_PER_BLOCK)))
-    bloom = bloom_blocks(rules, "key", blocks)
 
     labels = F.split("_host", r"\.")
     ends = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))
     keys = (rows.select("_host", "_path").distinct().withColumn("labels", labels).withColumn("end", F.explode(ends))
             .withColumn("n", F.explode(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("_path"))))
             .select("_host", "_path", F.concat("end", F.expr("substring(_path, 1, n)")).alias("key")))
-    bits = _bits(F.col("key"))
-    maybe = keys.select("*", _block("key", blocks)).join(F.broadcast(bloom), "block").filter(F.col("bits").bitwiseAND(bits) == bits).select("_host", "_path", "key")
-    found = (maybe.join(rules, "key").groupBy("_host", "_path")
+    found = (possible_members(keys, rules, "key").join(rules, "key").groupBy("_host", "_path")
              .agg(F.max(F.struct(F.length("key").alias("n"), "host_length", "key", "verdict")).alias("best")))
     found = cut_lineage(found.select("_host", "_path", F.col("best.key").alias("rule"), F.col("best.verdict").alias("verdict")), "verdicts")
     return (rows.join(found, ["_host", "_path"], "left")
