@@ -31,8 +31,8 @@ from quire.session import cut_lineage
 
 #: Slots of a band, and the chance that a pair just alike enough shares no band.
 BAND_SLOTS, MISSED = 4, 1e-5
-#: Most sets of a cluster that one task compares, central sets of a bucket, and sets compared with all others of their bucket together.
-CLUSTER, CENTRAL, BLOCK = 400, 48, 256
+#: Most sets of a cluster that one task compares, central sets of a bucket, and shingles of the sets that are compared with all others of their bucket together.
+CLUSTER, CENTRAL, BLOCK = 400, 48, 1 << 19
 
 
 def bands_for(percent: int) -> int:
@@ -170,7 +170,7 @@ def _links(df: DataFrame, key: str, text: str, classes: DataFrame, width: int, p
     main = (placed.groupBy("group", "own").count().groupBy("group").agg(F.max_by("own", F.struct("count", "own")).alias("main")))
     apart = placed.join(main, "group").filter("own != main")
     # blocks of sets of like size, which only need to meet sets of about that size
-    apart = cut_lineage(apart.withColumn("block", F.floor((F.row_number().over(Window.partitionBy("group").orderBy("n", "id")) - 1) / BLOCK).cast("int")), "apart")
+    apart = cut_lineage(apart.withColumn("block", F.floor((F.sum("n").over(Window.partitionBy("group").orderBy("n", "id")) - F.col("n")) / BLOCK).cast("int")), "apart")
     spans = apart.groupBy("group", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     asking = apart.select("id", "group", "block", F.lit(True).alias("asks"))
     others = (placed.join(spans, "group").filter((100 * F.col("n") >= percent * F.col("least")) & (percent * F.col("n") <= 100 * F.col("most")))
