@@ -54,7 +54,7 @@ def plan_ingest(spark: SparkSession, root: str, force: bool = False) -> DataFram
 
 def update_link_index(spark: SparkSession, root: str) -> DataFrame:
     """The domain link index after adding the inbox notes that will be inserted."""
-    index = I.link_index(_pages(spark, root))
+    index = I.page_links(_pages(spark, root))
     inserted = plan_ingest(spark, root).filter("action = 'insert'")
     return I.update_link_index(index, inserted)
 
@@ -75,7 +75,7 @@ def raw_inbox_ingest(spark: SparkSession, root: str, dry_run: bool = False, forc
     rows = inbox.join(todo, "note_id")
     I.write_documents(I.render_document(rows, "summary"), fresh_path(spark, "pages"))
     rows.select("note_id", "domain", "filename").write.parquet(fresh_path(spark, "archive"))
-    I.update_link_index(I.link_index(_pages(spark, root)), plan.filter("action = 'insert'")) \
+    I.update_link_index(I.page_links(_pages(spark, root)), plan.filter("action = 'insert'")) \
         .write.parquet(fresh_path(spark, "index"))
     plan.filter("update_index").select("note_id", "title", "domain", F.lit(AS_OF).alias("date")) \
         .write.parquet(fresh_path(spark, "log"))
@@ -84,33 +84,26 @@ def raw_inbox_ingest(spark: SparkSession, root: str, dry_run: bool = False, forc
 
 # --------------------------------------------------------------------------- feed
 
-def description_summary(descriptions: list[str]) -> list[str]:
-    """Default summariser: the description's first two sentences, as a JSON reply."""
-    import json
-    import re
-    out = []
-    for d in descriptions:
-        parts = re.split(r"(?<=[.!?])\s+", d.strip())
-        text = " ".join(parts[:2]).strip()
-        out.append(json.dumps({"summary": text, "skip": not text}))
-    return out
-
-
-def feed_ingest(spark: SparkSession, root: str, summarise: Callable[[list[str]], list[str]] = description_summary,
+def feed_ingest(spark: SparkSession, root: str, summarise: Callable[[list[str]], list[str]],
                 write: bool = True) -> DataFrame:
-    """Land new feed videos as raw notes: flatten, skip known, clean captions, summarise, name, render."""
+    """Land new feed videos as raw notes: flatten, skip known, clean captions, summarise, name, render.
+
+    ``summarise`` gets descriptions and returns a JSON reply with summary and skip for each; it is asked
+    once per video. Videos whose file names clash get their video id added to it.
+    """
     fresh = Fd.new_feed_records(Fd.flatten_feed(feed_items(spark, root), AS_OF), known_keys(spark, root))
     vids = Fd.one_per_video(Fd.flatten_feed(feed_items(spark, root), AS_OF)).join(
         fresh.select("video_id"), "video_id", "left_semi")
     caps = Fd.clean_captions(read_table(spark, root, "caption_files"))
-    summ = En.enrich_rows(vids, summarise, "description", ["video_id"], "summary string, skip boolean",
-                          F.struct(F.lit("").alias("summary"), F.lit(True).alias("skip")))
+    summ = cut_lineage(En.enrich_rows(vids, summarise, "description", ["video_id"], "summary string, skip boolean",
+                                      F.struct(F.lit("").alias("summary"), F.lit(True).alias("skip"))), "summaries")
     names = Fd.assign_names(vids)
     rows = (vids.join(caps, "video_id", "left").join(summ, "video_id").join(names, "video_id")
             .withColumn("summary", F.col("result.summary"))
-            .withColumn("domain", F.lit("raw")))
-    docs = cut_lineage(I.render_document(rows, "raw").join(
-        rows.select(F.col("filename").alias("path"), "video_id", "n_same_name"), "path"))
+            .withColumn("domain", F.lit("raw"))
+            .withColumn("filename", F.when(F.col("n_same_name") > 1, F.concat(
+                F.regexp_replace("filename", r"\.md$", ""), F.lit("-"), F.col("video_id"), F.lit(".md"))).otherwise(F.col("filename"))))
+    docs = cut_lineage(I.render_document(rows, "raw", keep=["video_id", "n_same_name"]))
     if write:
         I.write_documents(docs.select("domain", "path", "text"), fresh_path(spark, "raw-notes"))
     return docs.select("video_id", "path", "n_same_name", "text")
@@ -130,24 +123,8 @@ def export_raw_documents(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- lesson review
 
-def cut_to_length(texts: list[str], high: int = 17000) -> list[str]:
-    """Default cut stage: keep whole sentences up to ``high`` characters."""
-    import json
-    import re
-    out = []
-    for t in texts:
-        keep, n = [], 0
-        for s in re.split(r"(?<=[.!?])\s+", t):
-            if n + len(s) + 1 > high:
-                break
-            keep.append(s)
-            n += len(s) + 1
-        out.append(json.dumps({"text": " ".join(keep)}))
-    return out
-
-
 def lesson_review_gate(spark: SparkSession, root: str, urls: DataFrame | None = None,
-                       cut: Callable[[list[str]], list[str]] = cut_to_length) -> DataFrame:
+                       *, cut: Callable[[list[str]], list[str]]) -> DataFrame:
     """Look lessons up by URL, gate their length, run the pending stages, write feedback back.
 
     The ledger of finished stages is kept in the work folder, so a rerun only
@@ -202,7 +179,8 @@ def voice_profile_refresh(spark: SparkSession, root: str, confirm: bool = True)
     lessons = read_table(spark, root, "lessons")
     latest = L.latest_lessons(lessons)
     derived = derived_profiles(latest)
-    stored = read_table(spark, root, "voice_profiles")
+    # a version cut off in writing doesn't count
+    stored = read_table(spark, root, "voice_profiles").filter(F.try_parse_json("profile").isNotNull())
     top = stored.groupBy("author_id").agg(F.max("version").alias("version"))
     both = (stored.join(top, ["author_id", "version"], "left_semi").select("author_id", "version", "saved_at", "profile")
             .unionByName(derived.join(top, "author_id", "left").select(

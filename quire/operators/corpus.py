@@ -137,13 +137,13 @@ def replace_batches(outbox: DataFrame, batches: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- spans
 
-SPAN = r"(\*\*(.+?)\*\*|\*(.+?)\*|([^*]+))"
+SPAN = r"\*\*(.+?)\*\*|\*(.+?)\*|([^*]+)"
 
 
 def _spans(content: Column) -> Column:
-    bold = F.regexp_extract_all(content, F.lit(SPAN), 2)
-    ital = F.regexp_extract_all(content, F.lit(SPAN), 3)
-    plain = F.regexp_extract_all(content, F.lit(SPAN), 4)
+    bold = F.regexp_extract_all(content, F.lit(SPAN), 1)
+    ital = F.regexp_extract_all(content, F.lit(SPAN), 2)
+    plain = F.regexp_extract_all(content, F.lit(SPAN), 3)
     z = F.arrays_zip(bold.alias("b"), ital.alias("i"), plain.alias("p"))
     segs = F.filter(F.transform(z, lambda s: F.when(s["b"] != "", nstruct(text=s["b"], bold=F.lit(True), italic=F.lit(False)))
                                 .when(s["i"] != "", nstruct(text=s["i"], bold=F.lit(False), italic=F.lit(True)))
@@ -218,6 +218,9 @@ LABELS = {"title": "Title", "url": "URL", "speaker": "Speaker/Author", "series":
           "passages": "Passages"}
 
 
+HEADER_LABEL = r"\*\*(?:" + "|".join([*LABELS.values(), "Resource Type", "Reference"]) + r"):\*\*"
+
+
 def label_value(text: Column, label: str) -> Column:
     pat = r"\*\*" + label.replace("/", "/") + r":\*\*([^\n]*)"
     return F.nullif(strip(F.regexp_extract(text, pat, 1)), F.lit(""))
@@ -349,8 +352,8 @@ def running_context(notes: DataFrame) -> DataFrame:
 def normalize_headers(notes: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """Each transcript rewritten with a standard title, URL, series, speaker and reference header.
 
-    Leading heading and bold-label lines are replaced; a given speaker in
-    ``overrides`` (note_id, speaker) beats the extracted one.
+    The leading heading and lines of known header labels are replaced; other bold lines are text
+    and stay. A given speaker in ``overrides`` (note_id, speaker) beats the extracted one.
     """
     fields = header_fields(notes)
     refs = resolve_references(notes)
@@ -359,7 +362,7 @@ def normalize_headers(notes: DataFrame, overrides: DataFrame | None = None) -> D
         df = df.join(overrides.select("note_id", F.col("speaker").alias("_sp")), "note_id", "left") \
             .withColumn("speaker", F.coalesce("_sp", "speaker"))
     t = drop_cr(F.col("text"))
-    body = F.regexp_replace(t, r"\A(?:(?:#[^\n]*|\*\*[^\n]*|[^\S\n]*)\n)*", "")
+    body = F.regexp_replace(t, r"\A(?:(?:# [^\n]*|" + HEADER_LABEL + r"[^\n]*|[^\S\n]*)\n)*", "")
     body = F.when(strip(body) == "", t).otherwise(body)
     header = F.concat_ws("\n",
                          F.concat(F.lit("# "), F.coalesce("title", F.lit("Untitled"))),
