@@ -157,7 +157,7 @@ def evolve(sizes: list[int], capacity: int, elites: list[list[int]], seed: int,
 
 def _island(capacity: int, epoch: int, last: bool):
     """One epoch on one island. Its packing then goes to itself and to the next island, where it is a guest."""
-    def live(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def live(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         region, island = int(key[0]), int(key[1])
         rows = rows.sort_values(["guest", "item"], kind="stable")
         own = rows[~rows["guest"]]
