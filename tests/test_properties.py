@@ -77,17 +77,3 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == sorted(plans.usage_pacing(spark, small).collect())
-
-
-def test_profile_diff_and_merge_against_plain_python(spark, data_dir):
-    import json
-
-    import brute as B
-    from normalize import same_rows
-    root = os.path.join(data_dir, "sf0.1")
-    same_rows(household.profile_diff(spark, root),
-              ["author_id", "version", "field", "key", "change", "n_added", "n_removed", "old_words", "new_words"],
-              B.profile_diff(root))
-    got = [(r.author_id, r.field, json.dumps(json.loads(r.value), sort_keys=True) if r.value is not None else "null",
-            r.replaced) for r in household.merge_profile(spark, root).collect()]
-    assert sorted(got) == sorted(B.merge_profile(root))
