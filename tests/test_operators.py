@@ -180,6 +180,7 @@ def test_weekly_plan_equals_unpruned_greedy(spark, data_dir):
 
     from quire.jobs import plans
     from quire.plans.menu import PROTEIN_GROUPS
+    group_of = {protein: group for group, proteins in PROTEIN_GROUPS.items() for protein in proteins}
     x = plans._Inputs(spark, small)
     ranked = x.ranked().select("request_id", "day_no", "note_id", "meal", "protein", "status", "rank").collect()
     eligible = x.eligible.select("request_id", "note_id", "meal", "protein", "path", "owner_id").collect()
@@ -201,7 +202,7 @@ def test_weekly_plan_equals_unpruned_greedy(spark, data_dir):
             pool = sorted(pools[(rid, d)], key=lambda r: r.rank)
             pick = tier = None
             for r in pool:
-                g = PROTEIN_GROUPS.get(r.protein, r.protein)
+                g = group_of.get(r.protein, r.protein)
                 if r.meal in used or (r.status == "AHEAD" and non_ahead > len(ds)) or (groups and groups[-1] == g) \
                         or (r.protein == "Chicken Breast" and capped >= 2):
                     continue
@@ -214,7 +215,7 @@ def test_weekly_plan_equals_unpruned_greedy(spark, data_dir):
             if pick is None:
                 continue
             used.add(pick.meal)
-            groups.append(PROTEIN_GROUPS.get(pick.protein, pick.protein))
+            groups.append(group_of.get(pick.protein, pick.protein))
             capped += pick.protein == "Chicken Breast"
             exp.add((rid, d, pick.note_id, tier))
     got = {(r.request_id, r.day_no, r.note_id, r.tier) for r in x.plan().collect()}
