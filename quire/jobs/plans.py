@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.jobs import vault as J
+from quire.operators.relational import keep_first
 from quire.plans import groceries as G
 from quire.plans import menu as M
 from quire.plans import pacing as P
@@ -13,6 +16,9 @@ from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
 from quire.sources.tables import read_table
 
+#: When planned weeks are saved to the meal log, unless the caller says otherwise.
+AS_OF = "2026-07-01 00:00:00"
+
 
 def meal_log(spark, root):
     """The weekly meal log."""
@@ -148,37 +154,59 @@ def weekly_meal_plan(spark: SparkSession, root: str) -> DataFrame:
                                               "note_id", "meal", "protein", "effort", "tier")
 
 
-def plan_history_rows(plan: DataFrame) -> DataFrame:
-    """A plan as meal-log rows: one entry per request, meals in day order.
+def weekly_meal_plan_fixed(spark: SparkSession, root: str, confirmed_at: str = AS_OF) -> DataFrame:
+    """Plan a week of dinners for every request and append the weeks to the meal log.
 
-    entry_seq continues each owner's log: the caller adds the owner's current
-    maximum. Appending never checks for an existing week, like the log itself.
+    The plan and the next meal log are written to new paths; the log that was read stays as it is. Every
+    request's week becomes one entry of its household, stamped with ``confirmed_at``.
     """
-    meals = F.sort_array(F.collect_list(F.struct("day_no", F.struct(
-        F.col("meal"), F.col("protein"), F.col("side"), F.col("recommended_starch").alias("starch")).alias("m"))))
-    return (plan.groupBy("owner_id", "request_id", "week_of")
-            .agg(F.transform(meals, lambda x: x["m"]).alias("meals")))
+    x = _Inputs(spark, root)
+    plan = cut_lineage(_with_sides(x, x.plan()), "week-plan")
+    weeks = x.requests.select("owner_id", "request_id", M.week_start().alias("week_of"))
+    _write_log(x.log, P.week_entries(weeks, plan, P.last_entry(x.log), confirmed_at))
+    return plan.select("request_id", "day_no", "week_of", "note_id", "meal", "protein", "tier")
+
+
+def _with_sides(x: _Inputs, plan: DataFrame) -> DataFrame:
+    sides = M.assign_sides(plan, V.recipe_addins(x.notes), x.supply)
+    return plan.join(sides.select("request_id", "day_no", "side"), ["request_id", "day_no"])
+
+
+def _write_log(log: DataFrame, entries: DataFrame) -> str:
+    """Write the meal log with further entries to a new path."""
+    out = fresh_path(log.sparkSession, "meal_log")
+    log.unionByName(entries.select(*log.columns)).write.mode("errorifexists").parquet(out)
+    return out
 
 
-def append_plan_to_log(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write a new meal-log snapshot with every request's plan appended as one entry.
+def month_meal_plan(spark: SparkSession, root: str, n_weeks: int = 4, confirmed_at: str = AS_OF) -> DataFrame:
+    """Plan consecutive weeks of dinners for every household, each knowing the ones before it.
 
-    The snapshot goes to a new path; the source log is never overwritten.
+    The wishes are those of the household's newest request, and the first week follows the last one in its
+    meal log. Each planned week joins the log before the next is planned, so its meals aren't repeated and its
+    proteins count as used. The rules look back 26 entries at most, so only those are carried from
+    week to week; the whole log is read for them once, and written once with the new entries, to a new path.
     """
-    from pyspark.sql import Window
     x = _Inputs(spark, root)
-    plan = x.plan()
-    sides = M.assign_sides(plan, V.recipe_addins(x.notes), x.supply)
-    plan = plan.join(sides.select("request_id", "day_no", "side"), ["request_id", "day_no"], "left")
-    rows = plan_history_rows(plan)
-    top = x.log.groupBy("owner_id").agg(F.max("entry_seq").alias("top"))
-    w = Window.partitionBy("owner_id").orderBy("week_of", "request_id")
-    new = (rows.join(top, "owner_id", "left")
-           .select("owner_id", (F.coalesce("top", F.lit(0)) + F.row_number().over(w)).alias("entry_seq"),
-                   "week_of", F.current_timestamp().cast("timestamp_ntz").alias("confirmed_at"), "meals"))
-    out = out or fresh_path(spark, "meal_log")
-    x.log.unionByName(new.select(*x.log.columns)).write.mode("errorifexists").parquet(out)
-    return out
+    last = cut_lineage(P.last_entry(x.log), "last-entries")
+    asked = keep_first(x.requests, ["owner_id"], [F.desc("requested_at"), F.desc("request_id")]).join(last, "owner_id", "left")
+    asked = cut_lineage(asked.withColumn("start_date", F.coalesce(F.next_day("last_week", "Mon"), M.week_start())).drop("top", "last_week"), "newest-requests")
+    log = cut_lineage(P.latest_entries(x.log).drop("rn").join(asked.select("owner_id"), "owner_id", "left_semi"), "recent-meals")
+    plans, entries = [], []
+    for week in range(n_weeks):
+        requests = asked.withColumn("start_date", F.date_add("start_date", 7 * week))
+        slots = M.planning_slots(requests)
+        pacing = cut_lineage(P.usage_pacing(log, x.supply, x.depleted), "pacing")
+        eligible = cut_lineage(M.eligible_recipes(requests, x.recipes, x.available, log), "eligible")
+        ranked = M.rank_candidates(slots, eligible, pacing, requests)
+        plan = cut_lineage(_with_sides(x, M.weekly_meal_plan(slots, ranked, eligible, pacing)), "week-plan")
+        weeks = requests.select("owner_id", "request_id", F.col("start_date").alias("week_of"))
+        new = cut_lineage(P.week_entries(weeks, plan, last.withColumn("top", F.col("top") + week), confirmed_at), "week-entries")
+        log = log.unionByName(new.select(*log.columns))
+        plans.append(plan.withColumn("week_no", F.lit(week + 1)))
+        entries.append(new)
+    _write_log(x.log, reduce(DataFrame.unionByName, entries))
+    return reduce(DataFrame.unionByName, plans).select("owner_id", "week_no", "day_no", "week_of", "note_id", "meal", "protein", "tier")
 
 
 def assign_sides(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +252,18 @@ def consolidate_quantities(spark: SparkSession, root: str) -> DataFrame:
     return G.consolidate_quantities(x.plan(), x.ingredients(), x.pantry)
 
 
+def shopping_list_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """What every planned week needs from the store, one row per line, with the recipe each ingredient is for."""
+    x = _Inputs(spark, root)
+    return G.shopping_lines(x.requests, x.plan(), x.ingredients(), x.on_hand(), x.pantry)
+
+
+def shopping_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Whole packages to buy for every planned week, by each household's package sizes."""
+    x = _Inputs(spark, root)
+    return G.shopping_packages(x.plan(), x.ingredients(), x.on_hand(), x.pantry, read_table(spark, root, "package_sizes"))
+
+
 def replace_table(spark: SparkSession, root: str, name: str = "meal_weeks",
                   comment: str = "first saved entry per household week") -> DataFrame:
     """Drop and recreate the ``meal_weeks`` catalog table from the first entry per week, with its comment."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions.text import strip
+
 # Expected uses over 26 entries for each supply schedule; others count as 6.5.
 SCHEDULE_EXPECTED_26W = {
     "Once a week": 19.5,
@@ -89,6 +91,26 @@ def recent_titles(meal_log: DataFrame, n: int = 3) -> DataFrame:
     """Distinct meal titles (lower-cased, trimmed) of each owner's ``n`` newest entries."""
     return (latest_entries(meal_log, n)
             .select("owner_id", F.explode("meals").alias("m"))
-            .select("owner_id", F.lower(F.trim(F.col("m.meal"))).alias("title"))
+            .select("owner_id", F.lower(strip(F.col("m.meal"))).alias("title"))
             .filter(F.col("title").isNotNull())
             .distinct())
+
+
+def last_entry(meal_log: DataFrame) -> DataFrame:
+    """Each owner's highest entry_seq, as ``top``, and latest week_of, as ``last_week``."""
+    return meal_log.groupBy("owner_id").agg(F.max("entry_seq").alias("top"), F.max("week_of").alias("last_week"))
+
+
+def week_entries(weeks: DataFrame, plan: DataFrame, last: DataFrame, confirmed_at: str) -> DataFrame:
+    """Planned weeks as meal-log rows: one entry for each of ``weeks``, also where no meal was planned.
+
+    ``weeks`` has (owner_id, request_id, week_of), ``plan`` the planned meals with their sides, and ``last``
+    is from :func:`last_entry`: new entries continue each owner's numbers in order of week and request.
+    """
+    meal = F.struct("meal", "protein", "side", F.col("recommended_starch").alias("starch"))
+    meals = plan.groupBy("request_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("day_no", meal.alias("m")))), lambda x: x["m"]).alias("meals"))
+    none = F.array().cast(meals.schema["meals"].dataType.simpleString())
+    order = Window.partitionBy("owner_id").orderBy("week_of", "request_id")
+    return (weeks.join(meals, "request_id", "left").join(last, "owner_id", "left")
+            .select("owner_id", (F.coalesce("top", F.lit(0)) + F.row_number().over(order)).cast("long").alias("entry_seq"), "week_of",
+                    F.lit(confirmed_at).cast("timestamp_ntz").alias("confirmed_at"), F.coalesce("meals", none).alias("meals")))

@@ -38,7 +38,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir``. On a local master with the setting
-    unset, a fresh private folder is created and recorded in the session so
+    unset, a fresh private folder is created and recorded in the context so
     later calls agree; on a cluster the setting is required, because a
     machine-local folder would not survive the loss of an executor.
     """
@@ -50,12 +50,11 @@ def work_dir(spark: SparkSession) -> str:
         d = sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     d = tempfile.mkdtemp(prefix="quire-work-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    # the setting itself can't change while a session runs; later calls ask the context
+    sc.setCheckpointDir(d)
     return d
 
 

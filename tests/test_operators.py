@@ -255,7 +255,7 @@ def test_candidate_ranks_equal_plain_window(spark, data_dir):
     from quire.jobs import plans
     x = plans._Inputs(spark, os.path.join(data_dir, "sf0.01"))
     r = x.ranked()
-    tie = F.xxhash64(F.lit(7), "request_id", "day_no", "note_id")
+    tie = F.md5(F.concat_ws("|", F.lit("0"), "request_id", "day_no", "note_id").cast("binary"))
     w = Window.partitionBy("request_id", "day_no").orderBy("score", tie, "note_id")
     plain = r.withColumn("plain", F.row_number().over(w))
     assert plain.filter(F.col("plain") != F.col("rank")).count() == 0
