@@ -79,6 +79,11 @@ def interval_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return K.interval_conflicts(events(spark, root))
 
 
+def calendar_busy_time(spark: SparkSession, root: str) -> DataFrame:
+    """Booked time per calendar and day, overlapping events counted once."""
+    return K.busy_time(events(spark, root))
+
+
 def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Holiday dates and lawn products for every year the plan requests span."""
     return K.holiday_calendar(K.request_years(read_table(spark, root, "plan_requests")))

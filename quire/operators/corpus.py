@@ -309,7 +309,8 @@ MARKERS = [("main_point_1", "**Main Point 1"), ("main_point_2", "**Main Point 2"
            ("main_point_3", "**Main Point 3"), ("conclusion", "**Conclusion")]
 
 
-def _sections(text: Column) -> Column:
+def sections(text: Column) -> Column:
+    """The marked sections of a transcript, in text order."""
     starts = F.array(*[nstruct(kind=F.lit(k), start=F.instr(text, m)) for k, m in MARKERS])
     present = F.array_sort(F.filter(starts, lambda s: s["start"] > 0),
                            lambda a, b: (a["start"] - b["start"]).cast("int"))
@@ -327,7 +328,7 @@ def split_sections(notes: DataFrame) -> DataFrame:
     """Main-point sections and conclusion of each transcript, in text order."""
     return (notes.filter(F.col("text").isNotNull())
             .select("note_id", drop_cr(F.col("text")).alias("t"))
-            .select("note_id", F.explode(_sections(F.col("t"))).alias("s"))
+            .select("note_id", F.explode(sections(F.col("t"))).alias("s"))
             .select("note_id", "s.pos", "s.kind", "s.text"))
 
 
@@ -337,7 +338,7 @@ def running_context(notes: DataFrame) -> DataFrame:
     The output grows with the square of a note's section count (at most four
     here); nothing is capped.
     """
-    secs = _sections(F.col("t"))
+    secs = sections(F.col("t"))
     texts = F.col("texts")
     ctx = F.transform("secs", lambda s, i: nstruct(pos=s["pos"], n_prior=i.cast("int"),
                                                    context=F.array_join(F.slice(texts, 1, i), "\n\n")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quire.jobs import corpus, feed, household, plans, streams, vault
 from quire.operators.ingest import page_links, update_link_index
-from quire.plans import menu
+from quire.plans import groceries, menu
 from quire.plans.groceries import STAPLE_SECTIONS
 
 DAY = dt.datetime(2025, 3, 3)
@@ -119,3 +119,23 @@ def test_streams_read_a_file_and_a_folder_alike(spark, small, tmp_path):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     ids = lambda root: {r.video_id for r in streams.stream_new_feed_records(spark, root).collect()}
     assert ids(small) == ids(str(tmp_path)) != set()
+
+
+def test_whole_packages_for_all_meals(spark):
+    frame = spark.createDataFrame
+    plan = frame([(1, 7, 10), (1, 7, 11)], "request_id long, owner_id long, note_id long")
+    rows = [(10, 1, "Flour", "40", "tsp"), (11, 1, "flour ", "8", "tsp"), (10, 2, "rice", "1 1/2", "cup"), (11, 2, "rice", "a few", "cup"), (10, 3, "salt", "1", ""),
+            (10, 4, "egg", "1/0", ""), (11, 4, "brown eggs", "2", "")]
+    ingredients = frame([(n, 7, p, i, a, u, i.strip().lower()) for n, p, i, a, u in rows], "note_id long, owner_id long, pos int, item string, amount string, unit string, key string")
+    on_hand = frame([(7, ["salt"])], "owner_id long, on_hand array<string>")
+    pantry = frame([(7, "weekly_staples", "Brown eggs (12) / milk")], "owner_id long, list_name string, item string")
+    sizes = frame([(7, "flour", "tsp", 48), (7, "rice", "cup", 1), (7, "egg", "", None)], "owner_id long, item string, unit string, units_per_package long")
+    got = {r.item: (r.packages, r.n_unmeasured) for r in groceries.shopping_packages(plan, ingredients, on_hand, pantry, sizes).collect()}
+    assert got == {"flour": (1, 0), "rice": (2, 1), "egg": (1, 1)}
+
+
+def test_a_month_repeats_no_meal_and_joins_the_log(spark, small):
+    rows = plans.month_meal_plan(spark, small).collect()
+    meals = [(r.owner_id, r.meal.strip().lower(), r.week_no) for r in rows]
+    assert rows and len({m[:2] for m in meals}) == len(set(meals))
+    assert all(r.week_of.weekday() == 0 for r in rows)
