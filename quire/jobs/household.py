@@ -56,22 +56,13 @@ def delete_matching_events(spark: SparkSession, root: str, confirm: bool = True)
     """
     ev = events(spark, root)
     matches = K.search_events(ev, **SEARCH)
-    nxt, _ = K.delete_matching(ev, matches, confirm)
+    nxt, n = K.delete_matching(ev, matches, confirm)
     cols = ["event_id", "calendar_id", "title", "start_ts", "end_ts", "n_removed"]
     if not confirm:
         return nxt.select(*cols)
     out = fresh_path(spark, "calendar_entries")
-    nxt.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select(*cols)
-
-
-def write_calendar_snapshot(spark: SparkSession, root: str, path: str | None = None) -> str:
-    """Write the calendar without the search's matches to a new snapshot path."""
-    ev = events(spark, root)
-    nxt, _ = K.delete_matching(ev, K.search_events(ev, **SEARCH), True)
-    out = path or fresh_path(spark, "calendar_entries")
     nxt.drop("n_removed").write.mode("errorifexists").parquet(out)
-    return out
+    return spark.read.parquet(out).withColumn("n_removed", F.lit(n).cast("long")).select(*cols)
 
 
 def interval_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.jobs.feed import feed_items, known_keys
+from quire.jobs.writing import finish_reviews
 from quire.operators import calendar as K
 from quire.operators import corpus as C
 from quire.operators import enrich as En
@@ -45,37 +46,37 @@ def _pages(spark, root):
     return _labelled(spark, root, "raw").select("domain", "filename", "title")
 
 
-def plan_ingest(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
-    """Insert, skip or overwrite decision for every parsed inbox note."""
-    inbox = _labelled(spark, root, "inbox")
-    archived = spark.createDataFrame([], "domain string, filename string")
-    return I.plan_ingest(inbox, _pages(spark, root), archived, force)
+def plan_ingest(spark: SparkSession, root: str, force: bool = False, archived: DataFrame | None = None) -> DataFrame:
+    """Insert, skip or overwrite decision for every parsed inbox note; ``archived`` holds the notes of earlier runs."""
+    archived = archived if archived is not None else spark.createDataFrame([], "domain string, filename string")
+    return I.plan_ingest(_labelled(spark, root, "inbox"), _pages(spark, root), archived, force)
 
 
 def update_link_index(spark: SparkSession, root: str) -> DataFrame:
     """The domain link index after adding the inbox notes that will be inserted."""
-    index = I.page_links(_pages(spark, root))
-    inserted = plan_ingest(spark, root).filter("action = 'insert'")
-    return I.update_link_index(index, inserted)
+    pages = cut_lineage(_pages(spark, root), "labelled-pages")
+    plan = I.plan_ingest(_labelled(spark, root, "inbox"), pages, spark.createDataFrame([], "domain string, filename string"))
+    return I.update_link_index(I.page_links(pages), plan.filter("action = 'insert'"))
 
 
-def raw_inbox_ingest(spark: SparkSession, root: str, dry_run: bool = False, force: bool = False) -> DataFrame:
+def raw_inbox_ingest(spark: SparkSession, root: str, dry_run: bool = False, force: bool = False, archived: DataFrame | None = None) -> DataFrame:
     """Parse, label and plan the inbox; unless dry, write pages, archive list, index and log.
 
-    Returns the plan. Outputs go to new folders under the work folder:
-    pages (summary layout, partitioned by domain), archive (moved sources),
+    ``archived`` (domain, filename) is the archive of earlier runs, whose notes are skipped. Returns the plan. Outputs go to new
+    folders under the work folder: pages (summary layout, partitioned by domain), archive (all moved sources, for the next run),
     index (next index snapshot) and log (one row per insert).
     """
     inbox = cut_lineage(_labelled(spark, root, "inbox"))
-    archived = spark.createDataFrame([], "domain string, filename string")
-    plan = cut_lineage(I.plan_ingest(inbox, _pages(spark, root), archived, force))
+    pages = cut_lineage(_pages(spark, root), "labelled-pages")
+    archived = archived if archived is not None else spark.createDataFrame([], "domain string, filename string")
+    plan = cut_lineage(I.plan_ingest(inbox, pages, archived, force))
     if dry_run:
         return plan
     todo = plan.filter(F.col("action").isin("insert", "overwrite")).select("note_id", "action")
     rows = inbox.join(todo, "note_id")
     I.write_documents(I.render_document(rows, "summary"), fresh_path(spark, "pages"))
-    rows.select("note_id", "domain", "filename").write.parquet(fresh_path(spark, "archive"))
-    I.update_link_index(I.page_links(_pages(spark, root)), plan.filter("action = 'insert'")) \
+    archived.select("domain", "filename").unionByName(rows.select("domain", "filename")).distinct().write.parquet(fresh_path(spark, "archive"))
+    I.update_link_index(I.page_links(pages), plan.filter("action = 'insert'")) \
         .write.parquet(fresh_path(spark, "index"))
     plan.filter("update_index").select("note_id", "title", "domain", F.lit(AS_OF).alias("date")) \
         .write.parquet(fresh_path(spark, "log"))
@@ -123,35 +124,17 @@ def export_raw_documents(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- lesson review
 
-def lesson_review_gate(spark: SparkSession, root: str, urls: DataFrame | None = None,
-                       *, cut: Callable[[list[str]], list[str]]) -> DataFrame:
-    """Look lessons up by URL, gate their length, run the pending stages, write feedback back.
+def lesson_review_gate(spark: SparkSession, root: str, urls: DataFrame | None = None, *, cut: Callable[[Column], Column],
+                       analyse: Callable[[Column], Column]) -> DataFrame:
+    """Look lessons up by URL and review them: gate their length, cut the long ones, analyse, write the results back.
 
-    The ledger of finished stages is kept in the work folder, so a rerun only
-    runs what is missing. Returns one row per lesson with its verdict, the
-    stages run, and the patched feedback.
+    ``urls`` (probe_id, page_url) asks for lessons, by default for all. Stages finished by an earlier run are taken from its checkpoints.
     """
     lessons = read_table(spark, root, "lessons")
     probes = urls if urls is not None else lessons.select(F.col("lesson_id").alias("probe_id"), "page_url")
     found = L.lookup_by_url(probes, lessons).filter("status = 'found'").select("lesson_id").distinct()
-    gate = cut_lineage(L.length_gate(lessons.join(found, "lesson_id", "left_semi")))
-    ledger = spark.createDataFrame([], "lesson_id string, stage string, output string")
-    todo = L.pending_stages(gate, ledger)
-    cuts = En.enrich_rows(todo.filter("stage = 'cut'"), cut, "input_text", ["lesson_id"], "text string")
-    cut_rows = cuts.select("lesson_id", F.lit("cut").alias("stage"), F.col("result.text").alias("output"))
-    ledger_path = fresh_path(spark, "review-ledger")
-    cut_rows.write.parquet(ledger_path)
-    done = spark.read.parquet(ledger_path)
-    audit = L.style_audit(gate.select("lesson_id", F.col("gated").alias("final_edited")).join(
-        done.select("lesson_id", F.col("output").alias("_cut")), "lesson_id", "left")
-        .withColumn("final_edited", F.coalesce("_cut", "final_edited")))
-    feedback = audit.select("lesson_id", F.format_string(
-        "grade %.1f, %d long sentences, %d banned phrases", "grade", "n_long", "banned_hits").alias("redteam_feedback"))
-    nxt = L.patch_rows(lessons, feedback, "lesson_id", "redteam_feedback", AS_OF + " 00:00:00")
-    out = fresh_path(spark, "lessons")
-    nxt.write.parquet(out)
-    return (spark.read.parquet(out).select("lesson_id", "redteam_feedback", "status")
-            .join(gate.select("lesson_id", "verdict"), "lesson_id", "left"))
+    asked = lessons.join(found, "lesson_id", "left_semi")
+    return finish_reviews(lessons, asked, read_table(spark, root, "review_checkpoints"), cut, analyse).join(L.length_gate(asked).select("lesson_id", "verdict"), "lesson_id")
 
 
 # --------------------------------------------------------------------------- voice profile
@@ -239,24 +222,28 @@ def program_publish(spark: SparkSession, root: str, published: DataFrame | None
 
 # --------------------------------------------------------------------------- events
 
-CALENDAR_NAMES = {"family": "Family", "personal": "Personal"}
+def named_calendars(events: DataFrame) -> DataFrame:
+    """(calendar, calendar_id, calendar_name) of names, in lower case, that only one calendar has."""
+    return (events.groupBy(F.lower("calendar_name").alias("calendar"))
+            .agg(F.min("calendar_id").alias("calendar_id"), F.max("calendar_id").alias("_last"), F.min("calendar_name").alias("calendar_name"))
+            .filter(F.col("calendar_id") == F.col("_last")).drop("_last"))
 
 
-def calendar_event_create(spark: SparkSession, root: str) -> DataFrame:
+def calendar_event_create(spark: SparkSession, root: str, calendars: DataFrame | None = None, as_of: str = AS_OF) -> DataFrame:
     """Validate requests, check conflicts on the chosen calendar, route invitations, create the events.
 
-    Rejected requests go to a quarantine snapshot; created events are
-    appended to a new calendar snapshot. Returns one row per valid request.
+    ``calendars`` says which calendar a requested name means (see :func:`named_calendars`, its default). Requests for other names are rejected,
+    as the event could land on a stranger's calendar. Rejected requests go to a quarantine snapshot with their reason; created events
+    are appended to a new calendar snapshot, where the next run finds them as conflicts. Returns one row per created event.
     """
     reqs = read_table(spark, root, "event_requests")
     events = read_table(spark, root, "calendar_entries")
     v = cut_lineage(K.validate_event_requests(reqs))
+    known = calendars if calendars is not None else named_calendars(events)
+    v = cut_lineage(v.join(known, "calendar", "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("calendar_id").isNull(), "no single calendar of that name"))), "placed-requests")
     v.filter(F.col("reason").isNotNull()).write.parquet(fresh_path(spark, "event-quarantine"))
-    ok = v.filter(F.col("reason").isNull())
-    names = F.create_map(*[x for k, n in CALENDAR_NAMES.items() for x in (F.lit(k), F.lit(n))])
-    cal_ids = (events.groupBy("calendar_name").agg(F.min("calendar_id").alias("calendar_id")))
-    probes = (ok.withColumn("calendar_name", F.try_element_at(names, F.col("calendar")))
-              .join(cal_ids, "calendar_name", "left"))
+    probes = v.filter(F.col("reason").isNull())
     conflicts = K.overlaps(probes.select(F.col("request_id").alias("probe_id"), "calendar_id",
                                          F.col("start_ts").alias("p_start"), F.col("end_ts").alias("p_end")),
                            events)
@@ -268,11 +255,12 @@ def calendar_event_create(spark: SparkSession, root: str) -> DataFrame:
     created = (numbered.join(n_conf, numbered.request_id == n_conf.probe_id, "left")
                .join(invites, "request_id", "left")
                .withColumn("event_id", F.lit(top) + F.col("_n"))
-               .select("request_id", "event_id", "calendar_id", "title", "start_ts", "end_ts", "location",
+               .select("request_id", "event_id", "calendar_id", "calendar_name", "title", "start_ts", "end_ts", "location",
                        F.coalesce("n_conflicts", F.lit(0)).alias("n_conflicts"),
                        F.coalesce("invitees", F.array().cast("array<string>")).alias("invitees")))
     created = cut_lineage(created)
-    new_rows = created.select("event_id", "calendar_id", F.col("title"), "start_ts", "end_ts", "location")
+    new_rows = created.select("event_id", "calendar_id", "calendar_name", "title", "start_ts", "end_ts", F.lit(False).alias("all_day"), "location",
+                              F.lit("").alias("link"), F.lit(as_of).cast("timestamp").alias("updated_at"))
     snapshot = events.unionByName(new_rows, allowMissingColumns=True)
     snapshot.write.parquet(fresh_path(spark, "calendar_entries"))
     return created

@@ -148,13 +148,7 @@ def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
     return _Inputs(spark, root).ranked().select("request_id", "day_no", "note_id", "score", "rank")
 
 
-def weekly_meal_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The chosen dinners, one row per request and planned day."""
-    return _Inputs(spark, root).plan().select("request_id", "owner_id", "week_of", "day_no", "day", "date",
-                                              "note_id", "meal", "protein", "effort", "tier")
-
-
-def weekly_meal_plan_fixed(spark: SparkSession, root: str, confirmed_at: str = AS_OF) -> DataFrame:
+def weekly_meal_plan(spark: SparkSession, root: str, confirmed_at: str = AS_OF) -> DataFrame:
     """Plan a week of dinners for every request and append the weeks to the meal log.
 
     The plan and the next meal log are written to new paths; the log that was read stays as it is. Every
@@ -164,7 +158,12 @@ def weekly_meal_plan_fixed(spark: SparkSession, root: str, confirmed_at: str = A
     plan = cut_lineage(_with_sides(x, x.plan()), "week-plan")
     weeks = x.requests.select("owner_id", "request_id", M.week_start().alias("week_of"))
     _write_log(x.log, P.week_entries(weeks, plan, P.last_entry(x.log), confirmed_at))
-    return plan.select("request_id", "day_no", "week_of", "note_id", "meal", "protein", "tier")
+    return plan.select("request_id", "owner_id", "week_of", "day_no", "day", "date", "note_id", "meal", "protein", "effort", "tier")
+
+
+def weekly_meal_plan_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """The week's dinners of :func:`weekly_meal_plan`, one row per request and planned day."""
+    return weekly_meal_plan(spark, root).select("request_id", "day_no", "week_of", "note_id", "meal", "protein", "tier")
 
 
 def _with_sides(x: _Inputs, plan: DataFrame) -> DataFrame:
@@ -249,7 +248,7 @@ def shopping_list(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_quantities(spark: SparkSession, root: str) -> DataFrame:
     """Each request's ingredients summed across meals in common units and whole packages."""
     x = _Inputs(spark, root)
-    return G.consolidate_quantities(x.plan(), x.ingredients(), x.pantry)
+    return G.consolidate_quantities(x.plan(), x.ingredients(), x.pantry, read_table(spark, root, "package_sizes"))
 
 
 def shopping_list_fixed(spark: SparkSession, root: str) -> DataFrame:

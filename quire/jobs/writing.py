@@ -68,21 +68,28 @@ def draft_lessons(spark: SparkSession, root: str, write: Callable[[Column, Colum
     return drafts
 
 
-def resume_lesson_reviews(spark: SparkSession, root: str, cut: Callable[[Column], Column], analyse: Callable[[Column], Column], as_of: str = AS_OF) -> DataFrame:
-    """Finish all interrupted lesson reviews from their checkpoints.
+def resume_lesson_reviews(spark: SparkSession, root: str, cut: Callable[[Column], Column], analyse: Callable[[Column], Column]) -> DataFrame:
+    """Finish all interrupted lesson reviews from their checkpoints."""
+    lessons = read_table(spark, root, "lessons")
+    return finish_reviews(lessons, lessons, read_table(spark, root, "review_checkpoints"), cut, analyse)
+
+
+def finish_reviews(lessons: DataFrame, asked: DataFrame, checkpoints: DataFrame, cut: Callable[[Column], Column], analyse: Callable[[Column], Column],
+                   as_of: str = AS_OF) -> DataFrame:
+    """Review the lessons ``asked`` for, saving a checkpoint after each stage.
 
-    A checkpoint is saved after each stage. At the end those of finished reviews go, and the next lessons table is
-    written, with ``as_of`` on changed lessons.
+    At the end the checkpoints of finished reviews go, and the next lessons table is written, with ``as_of`` on changed lessons.
     """
-    lessons, checkpoints = read_table(spark, root, "lessons"), read_table(spark, root, "review_checkpoints")
+    spark = lessons.sparkSession
 
     def save(finished: DataFrame) -> None:
         finished.select("lesson_id", F.lit(as_of).cast("timestamp").alias("saved_at"), "state").write.parquet(fresh_path(spark, "review-checkpoints"))
 
-    done = cut_lineage(D.resume_reviews(lessons, checkpoints, cut, analyse, save), "reviewed")
-    new = done.select("lesson_id", F.col("final_edited").alias("_text"), F.col("redteam_feedback").alias("_feedback"), (F.col("did_cut") | F.col("did_analysis")).alias("_changed"))
-    (lessons.join(new, "lesson_id").withColumns({"final_edited": F.col("_text"), "redteam_feedback": F.col("_feedback"),
-                                                 "updated_at": F.when(F.col("_changed"), F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("updated_at"))})
+    done = cut_lineage(D.resume_reviews(asked, checkpoints, cut, analyse, save), "reviewed")
+    new = done.filter("did_cut or did_analysis").select("lesson_id", F.col("final_edited").alias("_text"), F.col("redteam_feedback").alias("_feedback"), F.lit(True).alias("_new"))
+    taken = lambda value, column: F.when(F.col("_new"), value).otherwise(F.col(column))
+    (lessons.join(new, "lesson_id", "left").withColumns({"final_edited": taken(F.col("_text"), "final_edited"), "redteam_feedback": taken(F.col("_feedback"), "redteam_feedback"),
+                                                         "updated_at": taken(F.lit(as_of).cast("timestamp_ntz"), "updated_at")})
      .select(lessons.columns).write.parquet(fresh_path(spark, "lessons")))
     checkpoints.join(done.filter("reviewed"), "lesson_id", "left_anti").write.parquet(fresh_path(spark, "open-checkpoints"))
     return done.drop("reviewed")
