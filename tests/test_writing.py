@@ -88,3 +88,36 @@ def test_program_days_are_named_by_title(spark):
     assert [got[k].skipped for k in (5, 6, 123)] == ["no description", "left out", "already there"] and got[123].filename == f"day_123_{'a' * 20}.md"
     names = spark.createDataFrame([("p", 1, "a.md", "x"), ("p", 2, "a.md", "y"), ("q", 1, "a.md", "z")], "folder string, id int, filename string, text string")
     assert {r.path for r in ingest.distinct_paths(names, "folder", "id").collect()} == {"a-1.md", "a-2.md", "a.md"}
+
+
+def test_first_conflicts_equal_all_pairs(spark):
+    import random
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        start = DAY + dt.timedelta(minutes=15 * rng.randrange(300))
+        rows.append((i, i % 2, False, start, start + dt.timedelta(minutes=15 * rng.choice([0, 1, 2, 4, 9, 200])), None, "x"))
+    df = spark.createDataFrame(rows, "event_id long, calendar_id long, all_day boolean, start_ts timestamp, end_ts timestamp, title string, link string").repartition(3)
+    timed = [r for r in rows if r[4] > r[3]]
+    expected = {(p[0], rn, e) for p in timed for rn, (_, e) in enumerate(sorted((e[3], e[0]) for e in timed if e[1] == p[1] and e[0] != p[0] and e[3] < p[4] and e[4] > p[3])[:10], 1)}
+    for bucket in (3600, 86_400):
+        assert {(r.probe_id, r.rn, r.event_id) for r in calendar.interval_conflicts(df, bucket_seconds=bucket).collect()} == expected
+
+
+def test_events_land_only_on_calendars_of_a_single_name(spark):
+    from quire.jobs.pipelines import named_calendars
+    df = spark.createDataFrame([("Family", 1), ("Family", 1), ("Personal", 2), ("Personal", 3)], "calendar_name string, calendar_id long")
+    assert [tuple(r) for r in named_calendars(df).collect()] == [("family", 1, "Family")]
+
+
+def test_a_late_loud_chunk_moves_the_stop(spark, tmp_path):
+    from quire.session import fresh_path
+    from quire.streaming import streams
+    schema = "stream_id long, seq long, captured_at timestamp, samples array<float>"
+    chunk = lambda q, level: (1, q, DAY + dt.timedelta(seconds=q), [level] * 4)
+    out, state = fresh_path(spark, "stops"), fresh_path(spark, "stops-state")
+    stops = []
+    for rows in ([chunk(q, 0.0) for q in range(1, 60) if q not in (20, 40)], [chunk(20, 0.5)], [chunk(40, 0.5)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/chunks")
+        stops.append([tuple(r) for r in streams.run_silence(spark, f"{tmp_path}/chunks", out, state).collect()])
+    assert stops == [[(1, 32)], [(1, 52)], []]
