@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import corpus as C
-from quire.session import fresh_path
+from quire.session import cut_lineage, fresh_path
 from quire.sources.tables import read_table, vault_notes
 
 
@@ -120,5 +120,5 @@ def completeness_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workout_audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """One Markdown audit report per program."""
-    return C.workout_audit_report(audit(spark, root))
+    """One Markdown audit report per program, written to a new path and read back."""
+    return cut_lineage(C.workout_audit_report(audit(spark, root)), "audit-reports")

@@ -472,13 +472,12 @@ def completeness_rollup(audit: DataFrame) -> DataFrame:
 
 
 def workout_audit_report(audit: DataFrame) -> DataFrame:
-    """One Markdown audit report per program: a section per non-complete status, totals last."""
+    """One Markdown audit report per program: a section per status, totals last."""
     order = F.array(*[F.lit(s) for s in ["read_error", "empty", "missing_section", "empty_section",
-                                         "placeholder_text"]])
+                                         "placeholder_text", "complete"]])
     lines = F.concat(F.lit("- "), F.col("filename"),
                      F.when(F.col("detail").isNotNull(), F.concat(F.lit(": "), F.col("detail"))).otherwise(F.lit("")))
-    per_status = (audit.filter(F.col("status") != "complete")
-                  .groupBy("collection", "status")
+    per_status = (audit.groupBy("collection", "status")
                   .agg(F.array_join(F.array_sort(F.collect_list(lines)), "\n").alias("body"),
                        F.count(F.lit(1)).alias("n")))
     sections = (per_status.groupBy("collection")

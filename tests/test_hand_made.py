@@ -139,3 +139,10 @@ def test_a_month_repeats_no_meal_and_joins_the_log(spark, small):
     meals = [(r.owner_id, r.meal.strip().lower(), r.week_no) for r in rows]
     assert rows and len({m[:2] for m in meals}) == len(set(meals))
     assert all(r.week_of.weekday() == 0 for r in rows)
+
+
+def test_audit_reports_have_a_section_for_each_status(spark):
+    from quire.operators.corpus import workout_audit_report
+    rows = [("program_a", "day_01.md", "complete", None), ("program_a", "day_02.md", "empty", "no text")]
+    (report,) = workout_audit_report(spark.createDataFrame(rows, "collection string, filename string, status string, detail string")).collect()
+    assert report.text.index("## empty (1)\n\n- day_02.md: no text") < report.text.index("## complete (1)\n\n- day_01.md") < report.text.index("- incomplete: 1")
