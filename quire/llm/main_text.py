@@ -4,9 +4,12 @@ The pages of a host share templates, so their DOMs are merged to one style
 tree: elements with the same tags and names from the root down are one node.
 A node whose content differs from page to page carries the site's texts; one
 that repeats the same few texts is furniture. Its importance is the entropy of
-its contents, from 0 to 1. Where a branch states its role by tag, class, id or
-role, as ``<nav>`` and ``<article>`` do, that bounds its importance, since a few
-pages of a host say little. Branches of low importance are removed from every page.
+its contents, from 0 to 1. Where a branch states its role by its tag, as ``<nav>``
+and ``<article>`` do, that decides, since a few pages of a host say little. A class
+or id such as ``sidebar`` may also belong to a wrapper of the main text: it is outvoted
+by high entropy, and ends at an article within. Only for comments, adverts and the like,
+which vary as main texts do, do such names stand against entropy.
+Branches of low importance are removed from every page.
 """
 
 from __future__ import annotations
@@ -27,16 +30,22 @@ from quire.session import cut_lineage
 IMPORTANT = 0.5
 #: How far a stated role moves a node's importance towards 0 or 1; over half of it decides alone.
 ROLE_WEIGHT = 0.6
+#: How much of its importance a node loses by a name of furniture.
+NAME_WEIGHT = 0.3
 #: A node of unknown role counts as seen so many times with full importance before its pages are counted.
 TRUSTED = 5
 
 #: Elements that never hold main text.
 FURNITURE = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "textarea", "iframe", "svg", "dialog", "menu", "object", "canvas", "audio", "video"}
-#: Words in a class, id or role that name furniture.
-FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer",
-                   "form", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies", "search",
-                   "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-MAIN = {"article", "main"}
+#: Words in a class, id or role that name furniture which repeats from page to page.
+REPEATED_NAMES = {"banner", "consent", "cookie", "cookies", "footer", "form", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
+                  "search", "share", "sharing", "sidebar", "signup", "social", "subscribe", "toolbar", "widget"}
+#: Words that name furniture which differs from page to page.
+VARIED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "disqus", "promo", "promotion", "related", "replies", "sponsor", "sponsored"}
+#: A name with one of these words tells of a layout or a topic, as ``has-sidebar`` and ``category-social`` do, and not of furniture.
+OTHER_NAMES = {"category", "content", "has", "layout", "no", "tag", "with", "without"}
+#: Roles: furniture for good, furniture by a name of either kind, unknown, in the main text, and in an article.
+FURNITURE_ROLE, VARIED_ROLE, REPEATED_ROLE, UNKNOWN_ROLE, MAIN_ROLE, ARTICLE_ROLE = -3, -2, -1, 0, 1, 2
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand within a line of text; all others begin and end a block.
@@ -76,12 +85,17 @@ class StyleTree:
 
     @staticmethod
     def role(above: int, tag: str, names: str) -> int:
-        """1 in the main text, -1 in furniture, else 0. A page's header is furniture, an article's is not."""
-        if above < 0 or tag in FURNITURE or tag == "header" and not above:
-            return -1
-        if tag not in ("html", "body") and FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)):
-            return -1
-        return 1 if tag in MAIN else above
+        """A page's header is furniture, an article's is not. An article ends the role of a name above, unless it is itself within an article, as comments are."""
+        if above == FURNITURE_ROLE or tag in FURNITURE or tag == "header" and above < MAIN_ROLE:
+            return FURNITURE_ROLE
+        if tag not in ("html", "body", "main"):
+            words = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
+            said = set().union(*(w for w in words if not w & OTHER_NAMES))
+            if said & VARIED_NAMES:
+                return FURNITURE_ROLE if above == ARTICLE_ROLE else VARIED_ROLE
+            if said & REPEATED_NAMES:
+                return min(above, REPEATED_ROLE)
+        return {"main": MAIN_ROLE, "article": ARTICLE_ROLE}.get(tag, above)
 
 
 def blocks(page: str, tree: StyleTree) -> Iterator[tuple[Node, str]]:
@@ -143,16 +157,20 @@ def furniture(df: DataFrame, url: str, page: str) -> DataFrame:
         for batch in batches:
             out: list[tuple] = []
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                out += [(host, node.path, node.role, int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
-                        for node, text in blocks(page or "", tree)]
+                met = set()
+                for node, text in blocks(page or "", tree):
+                    content = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                    out.append((host, node.path, node.role, content, int(node.path not in met)))
+                    met.add(node.path)
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["host", "path", "role", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["host", "path", "role", "content", "first"])
 
-    seen = df.select(host_and_path(url)[0].alias("host"), F.col(page).alias("page")).mapInArrow(features, "host string, path long, role long, content long")
-    seen = seen.groupBy("host", "path", "role", "content").count()
-    nodes = seen.groupBy("host", "path", "role").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
+    seen = df.select(host_and_path(url)[0].alias("host"), F.col(page).alias("page")).mapInArrow(features, "host string, path long, role long, content long, first long")
+    seen = seen.groupBy("host", "path", "role", "content").agg(F.count("*").alias("count"), F.sum("first").alias("pages"))
+    nodes = seen.groupBy("host", "path", "role").agg(F.sum("count").alias("n"), F.sum("pages").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
     entropy = F.when(F.col("n") > 1, (F.log("n") - F.col("repeated") / F.col("n")) / F.log("n")).otherwise(1.0)
-    importance = (F.when(F.col("role") == 0, (F.col("n") * entropy + TRUSTED) / (F.col("n") + TRUSTED))
+    importance = (F.when(F.col("role") == UNKNOWN_ROLE, (F.col("n") * entropy + TRUSTED) / (F.col("n") + TRUSTED))
+                  .when(F.col("role") == REPEATED_ROLE, (1 - NAME_WEIGHT) * entropy * F.col("pages") / (F.col("pages") + 1))
                   .otherwise((1 - ROLE_WEIGHT) * entropy + F.when(F.col("role") > 0, ROLE_WEIGHT).otherwise(0.0)))
     return nodes.filter(importance < IMPORTANT).groupBy("host").agg(F.collect_list("path").alias("removed"))
 

@@ -171,6 +171,22 @@ def test_main_text_leaves_out_furniture(spark):
     assert got == {i: f"Title {i}\n\nFirst & best{i} line\n\nSecond {i}" for i in range(30)} | {90: "", 91: "", 92: "unclosed"}
 
 
+def main_texts(spark, rows):
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in main_text.extract_main_text(df, "page_id", "url", "html").collect()}
+
+
+def test_main_text_in_wrappers_named_after_furniture(spark):
+    # made-up pages of one host for each wrapper
+    wraps = ["<div class='content-sidebar-wrap'><article>%s</article></div>", "<div class='layout has-sidebar'><div>%s</div></div>", "<div id='sidebar'><main>%s</main></div>",
+             "<div class='widget'><div>%s</div></div>", "<div class='ads'><article>%s</article></div>"]
+    aside = "<div class='sidebar'>About us</div><div class='comment-list'><p>Nice %d</div>"
+    rows = [(100 * k + i, f"http://site{k}.org/{i}", wrap % f"<p>Story {i}</p><div class='related'><article>Other {i}</article></div>" + aside % i) for k, wrap in enumerate(wraps) for i in range(20)]
+    got = main_texts(spark, rows)
+    assert all(got[i] == f"Story {i % 100}" for i in got if i // 100 in (0, 4))
+    assert all(t.startswith(f"Story {i % 100}") and "About" not in t and "Nice" not in t for i, t in got.items())
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("w.a.com", "/en/", "allow")], "host string, path string, verdict string")
     cases = {"http://A.com/en/x?q#f": ("a.com/en/", "block"), "http://w.a.com/en/": ("w.a.com/en/", "allow"), "http://ba.com/en/": ("com/", "allow"),
