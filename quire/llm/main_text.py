@@ -1,7 +1,9 @@
 """Extract the main text of web pages by how much their branches vary within a site.
 
 The pages of a host share templates, so their DOMs are merged to one style
-tree: elements with the same tags and names from the root down are one node.
+tree: elements with the same tags, names and roles from the root down are one node.
+Names with a number, and those of a page's or article's own element, tell pages
+apart rather than templates, and don't count.
 A node whose content differs from page to page carries the site's texts; one
 that repeats the same few texts is furniture. Its importance is the entropy of
 its contents, from 0 to 1. Where a branch states its role by its tag, as ``<nav>``
@@ -28,8 +30,6 @@ from quire.session import cut_lineage
 
 #: Branches below this importance are removed.
 IMPORTANT = 0.5
-#: How far a stated role moves a node's importance towards 0 or 1; over half of it decides alone.
-ROLE_WEIGHT = 0.6
 #: How much of its importance a node loses by a name of furniture.
 NAME_WEIGHT = 0.3
 #: A node of unknown role counts as seen so many times with full importance before its pages are counted.
@@ -79,8 +79,10 @@ class StyleTree:
             if len(self.known) > 100_000:
                 self.known.clear()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-            path = int.from_bytes(hashlib.blake2b(f"{parent.path}/{tag} {names}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-            self.known[key] = path, self.role(parent.role, tag, names)
+            role = self.role(parent.role, tag, names)
+            shared = "" if tag in ("html", "body", "main", "article") else " ".join(n for n in names.split() if not re.search(r"\d", n))
+            path = int.from_bytes(hashlib.blake2b(f"{parent.path}/{tag} {role} {shared}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+            self.known[key] = path, role
         return Node(tag, *self.known[key])
 
     @staticmethod
@@ -150,8 +152,12 @@ def blocks(page: str, tree: StyleTree) -> Iterator[tuple[Node, str]]:
         yield holder, text
 
 
-def furniture(df: DataFrame, url: str, page: str) -> DataFrame:
-    """(host, removed): for each host, the nodes of its style tree that are of low importance."""
+def outvoted(df: DataFrame, url: str, page: str) -> DataFrame:
+    """(host, nodes): for each host, the nodes of its style tree whose contents speak against their role.
+
+    These are nodes of unknown role that are of low importance, and nodes named after furniture that are not.
+    All others are decided by their role alone, so the list has only nodes that several pages share.
+    """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = StyleTree()
         for batch in batches:
@@ -159,6 +165,8 @@ def furniture(df: DataFrame, url: str, page: str) -> DataFrame:
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 met = set()
                 for node, text in blocks(page or "", tree):
+                    if node.role not in (UNKNOWN_ROLE, REPEATED_ROLE):
+                        continue
                     content = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
                     out.append((host, node.path, node.role, content, int(node.path not in met)))
                     met.add(node.path)
@@ -169,10 +177,9 @@ def furniture(df: DataFrame, url: str, page: str) -> DataFrame:
     seen = seen.groupBy("host", "path", "role", "content").agg(F.count("*").alias("count"), F.sum("first").alias("pages"))
     nodes = seen.groupBy("host", "path", "role").agg(F.sum("count").alias("n"), F.sum("pages").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
     entropy = F.when(F.col("n") > 1, (F.log("n") - F.col("repeated") / F.col("n")) / F.log("n")).otherwise(1.0)
-    importance = (F.when(F.col("role") == UNKNOWN_ROLE, (F.col("n") * entropy + TRUSTED) / (F.col("n") + TRUSTED))
-                  .when(F.col("role") == REPEATED_ROLE, (1 - NAME_WEIGHT) * entropy * F.col("pages") / (F.col("pages") + 1))
-                  .otherwise((1 - ROLE_WEIGHT) * entropy + F.when(F.col("role") > 0, ROLE_WEIGHT).otherwise(0.0)))
-    return nodes.filter(importance < IMPORTANT).groupBy("host").agg(F.collect_list("path").alias("removed"))
+    unknown = F.col("role") == UNKNOWN_ROLE
+    importance = F.when(unknown, (F.col("n") * entropy + TRUSTED) / (F.col("n") + TRUSTED)).otherwise((1 - NAME_WEIGHT) * entropy * F.col("pages") / (F.col("pages") + 1))
+    return nodes.filter((F.col("pages") > 1) & ((importance < IMPORTANT) == unknown)).groupBy("host").agg(F.collect_list("path").alias("nodes"))
 
 
 def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame:
@@ -182,18 +189,18 @@ def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame
     keep their rows; an empty table gives an empty result. What is kept of a site is one list of nodes,
     which grows with its templates and not with its pages.
     """
-    removed = cut_lineage(furniture(df, url, page), "furniture")
+    against = cut_lineage(outvoted(df, url, page), "outvoted")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = StyleTree()
         for batch in batches:
-            keys, urls, pages, low = batch.columns
+            keys, urls, pages, nodes = batch.columns
             texts = []
-            for content, drop in zip(pages.to_pylist(), low.to_pylist()):
-                drop = set(drop or ())
-                texts.append("\n\n".join(text for node, text in blocks(content or "", tree) if node.path not in drop))
+            for content, against in zip(pages.to_pylist(), nodes.to_pylist()):
+                against = set(against or ())
+                texts.append("\n\n".join(text for node, text in blocks(content or "", tree) if (node.role >= UNKNOWN_ROLE) != (node.path in against)))
             yield pa.RecordBatch.from_arrays([keys, urls, pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], names=[key, "url", "text", "n_chars"])
 
     rows = df.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("page"), host_and_path(url)[0].alias("host"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.join(removed, "host", "left").select("key", "url", "page", "removed").mapInArrow(extract, f"`{key}` {kind}, url string, text string, n_chars long")
+    return rows.join(against, "host", "left").select("key", "url", "page", "nodes").mapInArrow(extract, f"`{key}` {kind}, url string, text string, n_chars long")

@@ -187,6 +187,15 @@ def test_main_text_in_wrappers_named_after_furniture(spark):
     assert all(t.startswith(f"Story {i % 100}") and "About" not in t and "Nice" not in t for i, t in got.items())
 
 
+def test_main_text_of_pages_with_ids_of_their_own(spark):
+    # made-up pages; only the motto repeats
+    page = "<body class='postid-%d'><div id='post-%d' class='text'><p>Story %d</p><div class='x'>Our motto</div></div><div id='comment-%d'>Nice %d</div>"
+    rows = [(i, "http://site.org/", page % ((i,) * 5)) for i in range(40)]
+    assert main_texts(spark, rows) == {i: f"Story {i}" for i in range(40)}
+    nodes = main_text.outvoted(spark.createDataFrame(rows, "page_id long, url string, html string"), "url", "html").head().nodes
+    assert len(nodes) == 1  # however many pages the host has
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("w.a.com", "/en/", "allow")], "host string, path string, verdict string")
     cases = {"http://A.com/en/x?q#f": ("a.com/en/", "block"), "http://w.a.com/en/": ("w.a.com/en/", "allow"), "http://ba.com/en/": ("com/", "allow"),
