@@ -36,7 +36,7 @@ NAME_WEIGHT = 0.3
 TRUSTED = 5
 
 #: Elements that never hold main text.
-FURNITURE = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "textarea", "iframe", "svg", "dialog", "menu", "object", "canvas", "audio", "video"}
+FURNITURE = {"head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "textarea", "iframe", "svg", "dialog", "menu", "object", "canvas", "audio", "video"}
 #: Words in a class, id or role that name furniture which repeats from page to page.
 REPEATED_NAMES = {"banner", "consent", "cookie", "cookies", "footer", "form", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
                   "search", "share", "sharing", "sidebar", "signup", "social", "subscribe", "toolbar", "widget"}
@@ -46,6 +46,8 @@ VARIED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "breadcrumb",
 OTHER_NAMES = {"category", "content", "has", "layout", "no", "tag", "with", "without"}
 #: Roles: furniture for good, furniture by a name of either kind, unknown, in the main text, and in an article.
 FURNITURE_ROLE, VARIED_ROLE, REPEATED_ROLE, UNKNOWN_ROLE, MAIN_ROLE, ARTICLE_ROLE = -3, -2, -1, 0, 1, 2
+#: Elements that can stand in a head; any other ends it, as does text.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand within a line of text; all others begin and end a block.
@@ -118,6 +120,9 @@ def blocks(page: str, tree: StyleTree) -> Iterator[tuple[Node, str]]:
         token = _TOKEN.search(page, at)
         stop = token.start() if token else end
         if stop > at:
+            if stack[-1].tag == "head" and not page[at:stop].isspace():
+                stack.pop()
+                holder = stack[-1]
             words.append(page[at:stop])
         if not token:
             break
@@ -141,6 +146,10 @@ def blocks(page: str, tree: StyleTree) -> Iterator[tuple[Node, str]]:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else end
         elif tag not in VOID:
+            if stack[-1].tag == "head" and tag not in IN_HEAD:
+                stack.pop()
+            elif tag == "body":
+                del stack[next((k for k, node in enumerate(stack) if node.tag == "head"), len(stack)):]
             ends = ENDS.get(tag, ())
             if stack[-1].tag == "p" or stack[-1].tag in ends:
                 stack.pop()

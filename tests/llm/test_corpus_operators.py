@@ -196,6 +196,13 @@ def test_main_text_of_pages_with_ids_of_their_own(spark):
     assert len(nodes) == 1  # however many pages the host has
 
 
+def test_main_text_of_pages_with_an_open_head(spark):
+    # made-up pages; all but the last two are valid
+    pages = ["<html><head><title>T</title><body><p>Story", "<head><meta charset=utf-8><title>T</title><p>Story", "<head><title>T</title>\n<b>Story</b>", "<title>T</title><p>Story",
+             "<head><title>T</title><noscript><div>N</div></noscript><style>p{}</style></head><body><p>Story", "<head><noscript><div>N<body><p>Story", "<head><title>T</title>Story</head>"]
+    assert main_texts(spark, [(i, f"http://site{i}.org/", page) for i, page in enumerate(pages)]) == dict.fromkeys(range(len(pages)), "Story")
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("w.a.com", "/en/", "allow")], "host string, path string, verdict string")
     cases = {"http://A.com/en/x?q#f": ("a.com/en/", "block"), "http://w.a.com/en/": ("w.a.com/en/", "allow"), "http://ba.com/en/": ("com/", "allow"),
