@@ -32,8 +32,9 @@ def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or thin out each source's documents until the sources stand in the weights wanted."""
-    taken = mixture.mix_sources(docs, "doc_id", "source", mixture.words("text"), jobs.WEIGHTS, jobs.SHARE, jobs.EPOCHS)
+    """Repeat or thin out each source's documents, always whole, until the sources stand in the weights wanted."""
+    # with the text in the key, documents without an id or with the same one are chosen one by one
+    taken = mixture.mix_sources(docs, F.struct("doc_id", "text"), "source", mixture.words("text"), jobs.WEIGHTS, jobs.SHARE, jobs.EPOCHS, whole=True)
     return mixture.repeat_documents(taken, "text", docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -45,13 +45,13 @@ def fill_targets(sources: list[dict], budget: float, epochs: float) -> dict[str
     return targets
 
 
-def _order(key: str, seed: int) -> tuple[Column, Column]:
+def _order(key: str | Column, seed: int) -> tuple[Column, Column]:
     """A row's place in its source's random order, and the part of the order that holds it."""
-    place = F.xxhash64(F.lit(seed), F.col(key))
+    place = F.xxhash64(F.lit(seed), key)
     return place, F.pmod(F.shiftrightunsigned(place, 40), F.lit(ORDER_PARTS))
 
 
-def plan_mixture(df: DataFrame, key: str, source: str, size: Column, weights: list[float],
+def plan_mixture(df: DataFrame, key: str | Column, source: str, size: Column, weights: list[float],
                  share: float, epochs: float, seed: int = 17) -> DataFrame:
     """One row per source: source, source_size, target, whole, cut_part, cut_place, cut_words, cut_size.
 
@@ -89,13 +89,14 @@ def plan_mixture(df: DataFrame, key: str, source: str, size: Column, weights: li
     return plan.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "extra")
 
 
-def mix_sources(df: DataFrame, key: str, source: str, size: Column, weights: list[float],
-                share: float, epochs: float, seed: int = 17) -> DataFrame:
+def mix_sources(df: DataFrame, key: str | Column, source: str, size: Column, weights: list[float],
+                share: float, epochs: float, seed: int = 17, whole: bool = False) -> DataFrame:
     """``df`` with size, source_size, target and taken: how many of its words the mixture takes, repeats counted.
 
     See :func:`plan_mixture` for the parameters. No document gives more than ``epochs`` times its size,
     rounded up to whole repetitions, and each source gives its target to within a word per document at the
-    cut. Rows of equal key share a place in the order, and share what is taken there in proportion. A null
+    cut. Rows of equal key share a place in the order, and share what is taken there in proportion. With
+    ``whole`` no document is taken in part: those at the cut are taken if at least half of them is wanted. A null
     source is a source of its own; empty and null texts give nothing; an empty table stays empty. Columns of
     ``df`` named like the four new ones are replaced.
     """
@@ -106,7 +107,8 @@ def mix_sources(df: DataFrame, key: str, source: str, size: Column, weights: lis
     # a source without a cut meets its target with whole repetitions
     later = F.col("_cut_part").isNull() | (F.col("_part") > F.col("_cut_part")) | ((F.col("_part") == F.col("_cut_part")) & (F.col("_place") > F.col("_cut_place")))
     here = (F.col("_part") == F.col("_cut_part")) & (F.col("_place") == F.col("_cut_place"))
-    extra = F.when(later, 0).when(here, F.floor(F.col("_size") * F.col("_cut_words") / F.col("_cut_size"))).otherwise(F.col("_size"))
+    cut = F.when(2 * F.col("_cut_words") >= F.col("_cut_size"), F.col("_size")).otherwise(0) if whole else F.floor(F.col("_size") * F.col("_cut_words") / F.col("_cut_size"))
+    extra = F.when(later, 0).when(here, cut).otherwise(F.col("_size"))
     new = {"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"),
            "taken": (F.col("_whole") * F.col("_size") + extra).cast("long")}
     names = [c for c in df.columns if c not in new]

@@ -1,6 +1,9 @@
 """The pipeline from documents to packed sequences, on rows made up here."""
 
+from collections import Counter
+
 import corpus_pipeline
+from quire.llm import jobs, mixture
 
 
 def test_stages_keep_clean_documents(spark):
@@ -14,3 +17,15 @@ def test_stages_keep_clean_documents(spark):
     mixed = corpus_pipeline.mixed(spark, kept, "")
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in corpus_pipeline.packed(spark, mixed, "").collect()} == {r.doc_id for r in mixed.collect()}
+
+
+def test_mixing_gives_whole_documents(spark):
+    """Also where many documents have no id, or the same one."""
+    rows = [(None if i % 3 else 7, f"title {i}\n\n" + "word " * 48, "en", f"s{i % 3 // 2}", 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mixed(spark, docs, "").collect()
+    assert {r.text for r in got} <= {text for _, text, *_ in rows}
+    # all have 50 words, so targets can be counted in documents
+    targets = mixture.fill_targets([{"source": "s0", "size": 200, "weight": jobs.WEIGHTS[0]}, {"source": "s1", "size": 100, "weight": jobs.WEIGHTS[1]}], jobs.SHARE * 300, jobs.EPOCHS)
+    taken = Counter(r.source for r in got)
+    assert all(abs(taken[s] - n) <= 0.5 for s, n in targets.items())
