@@ -5,6 +5,12 @@ the sketch keeps every hash below a fixed fraction of the hash range, however
 long the text. Sketches therefore merge by union, and estimate how much of a
 short text a long one contains as well as how alike two texts are. The
 smallest hash is always kept, so a text that isn't empty has a fingerprint.
+
+Estimates rest on about one hash for every 16 different shingles. From 400 bytes
+on, some 25 hashes, their standard error is 0.1 at most; it halves with four times
+the length. Below 80 bytes, five hashes, they say little: a text may have no hash
+under the limit, and its smallest is then missing in the sketch of a longer text
+that holds all of it.
 """
 
 from __future__ import annotations
