@@ -58,9 +58,24 @@ def work_dir(spark: SparkSession) -> str:
     return d
 
 
+#: Paths that this process has made up, the only ones that it may remove.
+_OWN_PATHS: set[str] = set()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one written table."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a table written to a path from :func:`fresh_path` once no DataFrame in use reads it."""
+    if path not in _OWN_PATHS:
+        raise ValueError(f"{path} was not made in this run")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    _OWN_PATHS.remove(path)
 
 
 def cut_lineage(df, name: str = "stage"):
