@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm import language, main_text, metric_search, mixture, near_duplicates, packing, sketches, token_counts, url_rules, web_archive
+from quire.llm import (centroids, language, main_text, metric_search, mixture, near_duplicates, packing, prefix_trie, sketches,
+                       token_counts, url_rules, web_archive)
 from quire.sources.tables import read_table
 
 #: Length of a training sequence, and the id that ends each document in it.
@@ -88,3 +89,23 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and an edited version of it, and compare them."""
     return sketches.fingerprint_documents(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all vectors with 64 components, in steps of 1/1024, after ten rounds."""
+    rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.filter(finite).select("vec_id", F.transform("v", lambda x: F.floor(1024 * x)).alias("v"))
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    assigned, clusters = centroids.cluster_vectors(rows, "vec_id", "v", 64, start, 8, 10)
+    whole = F.sum("inertia").over(Window.partitionBy(F.lit(0)))  # over eight rows
+    told = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), whole.alias("inertia"), F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_nodes(turns: DataFrame) -> DataFrame:
+    """The trie of conversations' beginnings, given as (conv_id, place, role, text), with what storing each beginning once saves."""
+    nodes, ends = prefix_trie.build_trie(turns, "conv_id", "place", ["role", "text"], "text")
+    ended = prefix_trie.digest_members(ends, "conv_id")
+    return (nodes.join(ended, "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
