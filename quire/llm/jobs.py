@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm import (centroids, language, main_text, metric_search, mixture, near_duplicates, packing, prefix_trie, sketches,
-                       token_counts, url_rules, web_archive)
+from quire.llm import (centroids, language, main_text, metric_search, mixture, near_duplicates, packing, prefix_trie, set_join,
+                       sketches, token_counts, url_rules, web_archive)
 from quire.sources.tables import read_table
 
 #: Length of a training sequence, and the id that ends each document in it.
@@ -91,6 +91,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return sketches.fingerprint_documents(read_table(spark, root, "documents"), "doc_id", "text")
 
 
+def similar_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents joined by all links between those that share 90 per cent of their three-word shingles."""
+    return set_join.join_similar_sets(read_table(spark, root, "documents"), "doc_id", "text", 3, 90)
+
+
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Eight clusters of all vectors with 64 components, in steps of 1/1024, after ten rounds."""
     rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))

@@ -4,13 +4,6 @@ Every text gets a SuperMinHash signature, cut into bands. Texts with the same
 shingles are one class, of which only the first goes on. Classes that share a
 band may be alike; such candidates are compared on their full shingle sets, and
 those alike enough are linked and grouped by union-find.
-
-Candidates that hang together through shared bands form a cluster. Clusters of
-up to CLUSTER sets are compared completely, in one task each. In larger ones the
-sets of each band's bucket first meet a few central ones, which links most of
-what belongs together. Then every set not in its bucket's main group
-is compared with all of the bucket, block by block over many tasks, so that
-no pair that shares a band goes unchecked unless it is already in one group.
 """
 
 from __future__ import annotations
@@ -20,19 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.bloom import possible_members
-from quire.llm.components import Forest, components
+from quire.llm.components import components
 from quire.llm.ragged import mix, shingle_sets, slices
+from quire.llm.set_links import link_buckets
 from quire.llm.super_min_hash import signatures
 from quire.session import cut_lineage
 
 #: Slots of a band, and the chance that a pair just alike enough shares no band.
 BAND_SLOTS, MISSED = 4, 1e-5
-#: Most sets of a cluster that one task compares, central sets of a bucket, and shingles of the sets that are compared with all others of their bucket together.
-CLUSTER, CENTRAL, BLOCK = 400, 48, 1 << 19
 
 
 def bands_for(percent: int) -> int:
@@ -53,143 +44,32 @@ def _signatures(width: int, bands: int):
                 some = np.diff(at) > 0
                 sums = [np.where(some, np.add.reduceat(f, at[:-1]), np.uint64(0)).view(np.int64) for f in full]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(np.diff(at)), *map(pa.array, sums),
+                    [rows.column("id"), rows.column("code"), pa.array(np.diff(at)), *map(pa.array, sums),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))],
-                    names=["id", "n", "sum_a", "sum_b", "bands"])
+                    names=["id", "code", "n", "sum_a", "sum_b", "bands"])
     return sign
 
 
-def _full_sets(width: int):
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                sets, at = shingle_sets(rows.column("text"), width)
-                elements = pa.array([sets[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], elements], names=["id", "group", "size", "elements"])
-    return full
-
-
-def alike(asked: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
-    """For each set asked about, the places of the other sets that are at least ``percent`` like it."""
-    flat = np.concatenate(others)
-    sizes = np.array(list(map(len, others)))
-    starts = np.cumsum(sizes) - sizes
-    known, codes = np.unique(flat, return_inverse=True)
-    marked = np.zeros(len(known) + 1, np.int32)
-    for own in asked:
-        at = np.searchsorted(known, own)
-        at = at[(at < len(known)) & (known[np.minimum(at, len(known) - 1)] == own)]
-        marked[at] = 1
-        common = np.add.reduceat(marked[codes], starts)
-        marked[at] = 0
-        yield np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
-
-
-def _compare(percent: int):
-    """Links within each (group, block) of a sorted partition, as few as hold together what is alike."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, forest, asked, waiting, out = None, Forest(), [], [], []
-
-        def meet():
-            if waiting and asked:
-                ids = [i for i, _ in waiting]
-                for (own, _), found in zip(asked, alike([s for _, s in asked], [s for _, s in waiting], percent)):
-                    out.extend((own, ids[k]) for k in found.tolist() if forest.join(own, ids[k]))
-            waiting.clear()
-
-        for batch in batches:
-            rows = (row for part in slices(batch, "elements") for row in zip(*(c.to_pylist() for c in part.columns)))
-            for group, block, asks, i, elements in rows:
-                if (group, block) != now:
-                    meet()
-                    now, forest, asked = (group, block), Forest(), []
-                own = i, np.frombuffer(elements, np.uint64)
-                if asks:
-                    asked.append(own)
-                waiting.append(own)
-                if len(waiting) >= 1024 and not asks:
-                    meet()
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])
-                out = []
-        meet()
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])
-    return compare
-
-
-def _linked(meetings: DataFrame, percent: int, name: str) -> DataFrame:
-    """Compare those that ask with all others of their (group, block): links (a, b)."""
-    parts = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = meetings.select("group", "block", "asks", "id", "elements").repartition(parts, "group", "block").sortWithinPartitions("group", "block", F.desc("asks"))
-    return cut_lineage(rows.mapInArrow(_compare(percent), "a long, b long"), name)
-
-
-def _classes(df: DataFrame, key: str, text: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Signatures of all rows, and one row for each distinct set of shingles."""
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = cut_lineage(rows.mapInArrow(_signatures(width, bands_for(percent)), "id long, n long, sum_a long, sum_b long, bands array<long>"), "signatures")
-    classes = signed.filter("n > 0 and id is not null").groupBy("n", "sum_a", "sum_b").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    return signed, cut_lineage(classes, "classes")
-
-
-def _links(df: DataFrame, key: str, text: str, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between classes that join all that are alike."""
-    spread = classes.select(F.explode("bands").alias("bucket"), "id")
-    # buckets with the same members are one
-    buckets = (spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("members > 1")
-               .groupBy("members", "first", "who").agg(F.min("bucket").alias("bucket")).drop("who"))
-    buckets = cut_lineage(buckets, "shared-buckets")
-    members = cut_lineage(possible_members(spread, buckets, "bucket").join(buckets, "bucket"), "buckets")
-    clusters = components(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-    inside = clusters.union(clusters.select("component", "component").distinct())
-    sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
-    inside = cut_lineage(inside.join(sizes, "component"), "clusters")
-
-    texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    texts = possible_members(texts, inside, "id").join(inside, "id").select("id", "component", "size", "text")
-    sets = cut_lineage(texts.mapInArrow(_full_sets(width), "id long, group long, size long, elements binary"), "sets")
-    small = sets.filter(F.col("size") <= CLUSTER).withColumns({"block": F.lit(-1), "asks": F.lit(True)})
-    links = _linked(small, percent, "alike")
-    sets = sets.filter(F.col("size") > CLUSTER).select("id", "elements")
-
-    large = cut_lineage(members.join(inside.filter(F.col("size") > CLUSTER), "id").join(classes.select("id", "n"), "id")
-                        .select("id", F.col("bucket").alias("group"), "members", "n"), "large")
-    if large.isEmpty():
-        return links
-    # a set in many full buckets is like many others
-    central = large.groupBy("id").agg(F.sum("members").alias("company"))
-    ranked = large.join(central, "id").withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("company"), "id"))).filter(F.col("place") <= CENTRAL)
-    parts = F.ceil(F.col("members") / 2048).cast("int")
-    meetings = (ranked.select("id", "group", F.explode(F.sequence(F.lit(0), parts - 1)).alias("block"), F.lit(True).alias("asks"))
-                .union(large.join(ranked.select("id", "group"), ["id", "group"], "left_anti").select("id", "group", F.pmod(F.xxhash64("id"), parts).cast("int"), F.lit(False))))
-    near = _linked(meetings.join(sets, "id"), percent, "alike-central")
-
-    found = components(near).withColumnRenamed("component", "own")
-    placed = cut_lineage(large.join(found, "id", "left").withColumn("own", F.coalesce("own", "id")), "placed")
-    main = (placed.groupBy("group", "own").count().groupBy("group").agg(F.max_by("own", F.struct("count", "own")).alias("main")))
-    apart = placed.join(main, "group").filter("own != main")
-    # blocks of sets of like size, which only need to meet sets of about that size
-    apart = cut_lineage(apart.withColumn("block", F.floor((F.sum("n").over(Window.partitionBy("group").orderBy("n", "id")) - F.col("n")) / BLOCK).cast("int")), "apart")
-    spans = apart.groupBy("group", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asking = apart.select("id", "group", "block", F.lit(True).alias("asks"))
-    others = (placed.join(spans, "group").filter((100 * F.col("n") >= percent * F.col("least")) & (percent * F.col("n") <= 100 * F.col("most")))
-              .select("id", "group", "block").join(asking.drop("asks"), ["id", "group", "block"], "left_anti").withColumn("asks", F.lit(False)))
-    return links.union(near).union(_linked(asking.union(others).join(sets, "id"), percent, "alike-apart"))
-
-
 def group_near_duplicates(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id, kept): the group of every document and whether it is the one to keep.
+    """(key, n_shingles, component_id, kept, text_hash): the group of every document and whether it is the one to keep.
 
     Texts are alike if they share at least ``percent`` per cent of the distinct shingles of ``width`` words that
     either has; A-Z count as lower case, and a text with fewer words is one shingle. Groups join what is alike
     directly or through others, and are named by their smallest ``key``, a whole number, which is kept. Texts that are null
-    or without words have no shingles and stay alone. Rows repeated under one key share its fate; a null
+    or without words have no shingles and stay alone. Rows repeated under one key share its fate, but different texts
+    under one key are documents of their own, which ``text_hash``, the xxhash64 of the text, tells apart. A null
     key is a group of its own. An empty table gives an empty result.
     """
-    signed, classes = _classes(df, key, text, width, percent)
-    found = components(_links(df, key, text, classes, width, percent))
-    named = cut_lineage(classes.join(found, "id", "left").select("n", "sum_a", "sum_b", F.coalesce("component", "id").alias("component")), "groups")
-    own = F.coalesce(F.when(F.col("n") > 0, F.col("component")), F.col("id"))
+    rows = df.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("code"), F.col(text).alias("text"))
+    signed = cut_lineage(rows.mapInArrow(_signatures(width, bands_for(percent)), "id long, code long, n long, sum_a long, sum_b long, bands array<long>"), "signatures")
+    classes = (signed.filter("n > 0 and id is not null").groupBy("n", "sum_a", "sum_b").agg(F.min(F.struct("id", "code")).alias("first"), F.first("bands").alias("buckets"))
+               .select("n", "sum_a", "sum_b", "first.*", "buckets", F.monotonically_increasing_id().alias("set")))
+    classes = cut_lineage(classes, "classes")
+    found = components(link_buckets(rows, classes, width, percent)).withColumnRenamed("id", "set")
+    joined = classes.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    first = joined.groupBy("component").agg(F.min(F.struct("id", "code")).alias("first"))
+    named = cut_lineage(joined.join(first, "component").select("n", "sum_a", "sum_b", "first"), "groups")
+    alone = F.col("first").isNull() | F.col("id").isNull()
     return (signed.drop("bands").join(named, ["n", "sum_a", "sum_b"], "left")
-            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"), F.col("id").eqNullSafe(own).alias("kept")))
+            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+                    (alone | (F.struct("id", "code") == F.col("first"))).alias("kept"), F.col("code").alias("text_hash")))

@@ -14,8 +14,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quire.llm import (language, main_text, metric_search, mixture, near_duplicates, packing, sketches,
-                       token_counts, url_rules, web_archive)
+from quire.llm import (language, main_text, metric_search, mixture, near_duplicates, packing, set_join, set_links,
+                       sketches, token_counts, url_rules, web_archive)
 from quire.llm.components import components
 
 # made-up texts: special strings, repeated symbols, several scripts, odd white space
@@ -94,9 +94,9 @@ def brute_groups(texts, width, percent):
 @pytest.mark.parametrize("cluster", [400, 2])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, cluster):
     """With a small limit on clusters, the way for large ones gives the same groups."""
-    monkeypatch.setattr(near_duplicates, "CLUSTER", cluster)
-    monkeypatch.setattr(near_duplicates, "CENTRAL", 2)
-    monkeypatch.setattr(near_duplicates, "BLOCK", 300)
+    monkeypatch.setattr(set_links, "CLUSTER", cluster)
+    monkeypatch.setattr(set_links, "CENTRAL", 2)
+    monkeypatch.setattr(set_links, "BLOCK", 300)
     rng = np.random.default_rng(5)
     base = [f"w{k}" for k in range(120)]
     texts = [None, "", " \n", "One two", "one TWO", "one two three"]
@@ -110,9 +110,45 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, cluster):
     assert got == brute_groups(texts, 3, 85)
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    """Document 7 stands for two texts, each of which has copies."""
+    one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    df = spark.createDataFrame([(3, one), (7, one), (7, other), (9, other), (7, other), (8, "alone")], "doc_id long, text string")
+    for rows in (near_duplicates.group_near_duplicates(df, "doc_id", "text"), set_join.join_similar_sets(df, "doc_id", "text")):
+        assert sorted((r.doc_id, r.component_id) for r in rows.collect()) == [(3, 3), (7, 3), (7, 7), (7, 7), (8, 8), (9, 7)]
+
+
+def few_changes(rng, sizes):
+    """Texts of words in which few are replaced, many of them copies that differ in one place."""
+    texts = []
+    for size in sizes:
+        base = [f"w{rng.integers(1 << 30)}" for _ in range(size)]
+        for edits in [0, 0, 1, 1, 1, 2, 3]:
+            words = list(base)
+            for at in rng.integers(0, size, edits):
+                words[at] = f"x{rng.integers(1 << 30)}"
+            texts.append(" ".join(words[:size - rng.integers(0, 2)]))
+    return texts
+
+
+@pytest.mark.parametrize("width, percent, most", [(1, 90, 48), (1, 80, 12), (3, 90, 48), (2, 85, 0)])
+def test_joined_sets_equal_all_pairs(spark, monkeypatch, width, percent, most):
+    """Whichever sets count as small."""
+    monkeypatch.setattr(set_join, "MOST_SMALL", most)
+    texts = [None, "", " \n", "One two", "one TWO", "one two three", *few_changes(np.random.default_rng(6), [2, 9, 10, 11, 17, 19, 20, 21, 29, 40, 60, 150])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in set_join.join_similar_sets(df, "doc_id", "text", width, percent).collect()}
+    assert got == brute_groups(texts, width, percent)
+
+
+def test_small_sets_are_chosen_by_cost():
+    assert set_join.largest_small({10: 1000, 19: 1000}, 90) >= 19  # a subset for each word left out costs less than comparing
+    assert set_join.largest_small({40: 1000}, 80) < 40  # millions of subsets
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
-    assert near_duplicates.group_near_duplicates(df, "doc_id", "text").count() == 0
+    assert near_duplicates.group_near_duplicates(df, "doc_id", "text").count() == set_join.join_similar_sets(df, "doc_id", "text").count() == 0
 
 
 def test_components_of_a_long_chain(spark):
