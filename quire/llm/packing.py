@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quire.llm.ragged import slices
 from quire.llm.token_counts import WORD_PATTERN, byte_letters
@@ -36,6 +38,10 @@ ISLANDS, EPOCHS, GENERATIONS = 2, 2, 6
 POPULATION = 4
 #: Sequences filled less than this are taken apart and packed again across regions.
 WELL_FILLED = 0.98
+#: White characters in a row from which a text is encoded by the slower library.
+LONG_SPACE = 1 << 18
+
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 
 
 def encoding(tokenizer_path: str) -> tiktoken.Encoding:
@@ -51,6 +57,20 @@ def encoding(tokenizer_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """The ids of texts, by the quick encoder wherever it can take them."""
+
+    def __init__(self, tokenizer_path: str):
+        self.path, self.quick, self.patient = tokenizer_path, encoding(tokenizer_path), None
+
+    def ids(self, text: str) -> np.ndarray:
+        # the quick encoder's pattern fails on about a million white characters in a row
+        if len(text) > LONG_SPACE and _LONG_SPACE.search(text):
+            self.patient = self.patient or Tokenizer.from_file(self.path)
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.quick.encode_to_numpy(text, allowed_special="all")
+
+
 def token_pieces(df: DataFrame, key: str, text: str, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Cut every tokenized text into pieces of at most ``capacity`` ids: (key, piece, start, length, ids_crc32).
 
@@ -59,12 +79,12 @@ def token_pieces(df: DataFrame, key: str, text: str, tokenizer_path: str, capaci
     little-endian unsigned 32-bit numbers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer_path)
+        encoder = Encoder(tokenizer_path)
         for batch in batches:
             for rows in slices(batch, "text"):
                 out: list[tuple] = []
                 for k, t in enumerate(rows.column("text").to_pylist()):
-                    ids = np.append(encode.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encoder.ids(t or ""), end_id).astype("<u4")
                     ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                     starts = [0, *ends[:-1]]
                     out += [(k, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(starts, ends))]

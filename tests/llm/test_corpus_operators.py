@@ -62,6 +62,19 @@ def test_packing_holds_every_id_once(docs, tokenizer):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_packing_takes_long_white_space(spark, tokenizer):
+    texts = ["a" + 2_000_000 * " " + "b", "a" + 2_000_000 * "\n" + "b", 1_100_000 * " "]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = defaultdict(dict)
+    for r in packing.token_pieces(df, "doc_id", "text", tokenizer, 1 << 16, 2).collect():
+        got[r.doc_id][r.start] = r.length, r.ids_crc32
+    library = Tokenizer.from_file(tokenizer)
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert sum(n for n, _ in got[i].values()) == len(ids)
+        assert all(zlib.crc32(ids[start:start + n].tobytes()) == crc for start, (n, crc) in got[i].items())
+
+
 def test_crossover_keeps_a_valid_packing():
     import random
     sizes = [random.Random(3).randint(1, 90) for _ in range(300)]

@@ -19,6 +19,12 @@ def test_stages_keep_clean_documents(spark):
     assert {r.doc_id for r in corpus_pipeline.packed(spark, mixed, "").collect()} == {r.doc_id for r in mixed.collect()}
 
 
+def test_no_text_is_lost_to_another_of_its_id(spark):
+    one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    docs = spark.createDataFrame([(3, one, "en", "s", 1), (7, one, "en", "s", 1), (7, other, "en", "s", 1), (7, other, "en", "s", 1)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted((r.doc_id, r.text) for r in corpus_pipeline.distinct(spark, docs, "").collect()) == [(3, one), (7, other)]
+
+
 def test_mixing_gives_whole_documents(spark):
     """Also where many documents have no id, or the same one."""
     rows = [(None if i % 3 else 7, f"title {i}\n\n" + "word " * 48, "en", f"s{i % 3 // 2}", 1) for i in range(300)]
