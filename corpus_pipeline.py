@@ -27,8 +27,10 @@ def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of each repeated row."""
     groups = near_duplicates.group_near_duplicates(docs, "doc_id", "text")
-    kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.withColumn("_same", F.xxhash64("text")).dropDuplicates(["doc_id", "_same"]).select(docs.columns)
+    # one id may stand for several texts
+    dropped = groups.filter("not kept").select("doc_id", "text_hash").distinct()
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["doc_id", "text_hash"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
