@@ -67,6 +67,7 @@ class Tree:
 
     def __init__(self, rows: list[dict], longest: float):
         self.longest, self.pages = longest, []
+        self.computed = 0  # products of queries and vectors that no stored distance could avoid
         for r in rows:
             vectors = np.frombuffer(r["vectors"]).reshape(len(r["ids"]) + 1, -1)
             self.pages.append((np.array(r["ids"]), vectors[0], vectors[1:, :-1], np.frombuffer(r["near"])))
@@ -76,14 +77,14 @@ class Tree:
         self.root = self.pages[first][1]
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, id, score) of the k best for each query but itself, and of all that tie with the last of them."""
+        """(query, id, score) of the k best for each query but itself, ties going to the smaller id."""
         length = (queries * queries).sum(1) + self.longest
         apart = lambda products: np.sqrt(np.maximum(length[:, None] - 2 * products, 0))
-        best = np.full((len(ids), k), -np.inf)
+        # the k best so far, in the order of the result, so that memory doesn't grow with what ties
+        best, which = np.full((len(ids), k), -np.inf), np.full((len(ids), k), -1)
         slack = 1e-6 * np.sqrt(length + 1)  # rounding must not hide a tie
         reach = np.full(len(ids), np.inf)
         bound = np.abs(apart(queries @ self.root[None, :-1].T) - self.root_distance) - self.radius
-        found = []
         for p in np.argsort(bound.min(0)):
             asks = np.flatnonzero(bound[:, p] <= reach)
             if not len(asks):
@@ -96,21 +97,18 @@ class Tree:
             if not len(asks) or not may.any():
                 continue
             scores = queries[asks] @ vectors[may].T
+            self.computed += scores.size
             scores[ids[asks][:, None] == members[may]] = -np.inf
-            good = np.nonzero((scores >= best[asks, 0][:, None]) & (scores > -np.inf))
-            found.append((asks[good[0]], members[may][good[1]], scores[good]))
-            best[asks] = np.sort(np.concatenate([best[asks], scores], 1), 1)[:, -k:]
-            reach = np.where(best[:, 0] > -np.inf, np.sqrt(np.maximum(length - 2 * np.maximum(best[:, 0], -1e300), 0)) + slack, np.inf)
-        if not found:
-            return ids[:0], ids[:0], ids[:0]
-        query, member, score = map(np.concatenate, zip(*found))
-        keep = score >= best[query, 0]
-        query, member, score = query[keep], member[keep], score[keep].astype(np.int64)
-        order = np.lexsort((member, -score, query))
-        query, member, score = query[order], member[order], score[order]
-        starts = np.flatnonzero(np.append(True, np.diff(query) != 0))
-        first = np.arange(len(query)) - np.repeat(starts, np.diff(np.append(starts, len(query)))) < k
-        return ids[query[first]], member[first], score[first]
+            better = ((scores >= best[asks, -1:]) & (scores > -np.inf)).any(1)
+            asks = asks[better]
+            scores = np.concatenate([best[asks], scores[better]], 1)
+            names = np.concatenate([which[asks], np.broadcast_to(members[may], (len(asks), may.sum()))], 1)
+            order = np.lexsort((names, -scores), axis=1)[:, :k]
+            best[asks], which[asks] = np.take_along_axis(scores, order, 1), np.take_along_axis(names, order, 1)
+            last = best[asks, -1]
+            reach[asks] = np.where(last > -np.inf, np.sqrt(np.maximum(length[asks] - 2 * np.maximum(last, -1e300), 0)) + slack[asks], np.inf)
+        query, place = np.nonzero(best > -np.inf)
+        return ids[query], which[query, place], best[query, place].astype(np.int64)
 
 
 def largest_products(vectors: DataFrame, key: str, vector: str, is_query: F.Column, k: int) -> DataFrame:

@@ -39,12 +39,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which states the payload's length, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     head += [f"WARC-Target-URI: {uri}"] * bool(uri)
     head += [] if refers_to is None else [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
@@ -62,7 +62,7 @@ def parse_record(data: bytes) -> dict:
     kind, refers = fields["WARC-Type"], fields.get("WARC-Refers-To")
     if kind == "response" and (len(payload) != size or base32_sha1(payload) != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    return {"page_id": int(fields["WARC-Record-ID"][10:-1]), "payload": payload if kind == "response" else None, "payload_bytes": size,
+    return {"page_id": int(own) if (own := fields["WARC-Record-ID"][10:-1]) else None, "payload": payload if kind == "response" else None, "payload_bytes": size,
             "payload_digest": digest, "record_type": kind, "refers_to": int(refers[10:-1]) if refers else None}
 
 
@@ -75,7 +75,7 @@ def write_archives(df: DataFrame, page_id: str, url: str, payload: str, least: i
 
     Of rows with equal payloads of at least ``least`` bytes, that with the largest ``page_id`` is the response
     and the others revisit it. A null payload is empty, a null URL leaves the record without a target. Rows
-    repeated under that largest id are each a response. ``page_id`` must not be null.
+    repeated under that largest id are each a response. A page without an id revisits another that has one, or is a response.
     """
     spark = df.sparkSession
     folder = fresh_path(spark, "archives")

@@ -183,6 +183,32 @@ def test_search_equals_brute_force_with_ties(spark):
     assert got == expected
 
 
+def test_search_keeps_few_of_many_ties():
+    """Each query's best vector occurs 60,000 times; what is kept doesn't grow with that."""
+    import tracemalloc
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([np.tile([9.0, 9, 9, 9], (60_000, 1)), rng.integers(-9, 9, (4_000, 4)).astype(float)])
+    ids = rng.permutation(len(vectors))
+    longest = (vectors * vectors).sum(1).max()
+    tree = metric_search.Tree(list(metric_search.build_pages(ids, vectors, longest)), longest)
+    tracemalloc.start()
+    query, found, score = tree.search(np.arange(-300, 0), np.tile([1.0, 2, 1, 2], (300, 1)), 5)
+    assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    tracemalloc.stop()
+    assert found.reshape(300, 5).tolist() == [sorted(ids[:60_000].tolist())[:5]] * 300 and set(score) == {54}
+
+
+def test_search_avoids_most_products_of_clustered_vectors():
+    rng = np.random.default_rng(3)
+    middles = rng.integers(-300, 300, (60, 16))
+    vectors = (middles[rng.integers(0, 60, 20_000)] + rng.integers(-5, 6, (20_000, 16))).astype(float)
+    longest = (vectors * vectors).sum(1).max()
+    tree = metric_search.Tree(list(metric_search.build_pages(np.arange(20_000), vectors, longest)), longest)
+    for i in range(0, 20_000, 1000):
+        tree.search(np.array([i]), vectors[i:i + 1], 5)
+    assert tree.computed < 0.2 * 20 * 20_000
+
+
 def test_archives_round_trip(spark):
     # made-up pages: copies, an empty and a missing one, a line break in the URL
     pages = [(1, "http://a/", "<p>é</p>", 1), (2, "http://b/", "<p>é</p>", 1), (3, None, "", 1), (4, "http://c/\nx", None, 1), (5, "http://d/", "x" * 300_000, 1)]
@@ -197,6 +223,12 @@ def test_archives_round_trip(spark):
     assert web_archive.read_records(index.filter("page_id = 5")).count() == 1
 
 
+def test_archived_pages_without_an_id(spark):
+    pages = spark.createDataFrame([(None, "http://a/", "one"), (4, "http://b/", "one"), (None, None, "two")], "page_id long, url string, html string")
+    got = web_archive.read_records(web_archive.write_archives(pages, "page_id", "url", "html")).collect()
+    assert sorted((r.page_id or 0, r.url or "", r.record_type, r.refers_to) for r in got) == [(0, "", "response", None), (0, "http://a/", "revisit", 4), (4, "http://b/", "response", None)]
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(2)
     syllables = {"aa": ["ka", "ti", "mo", "re"], "bb": ["sch", "ung", "der", "ein"]}  # two made-up languages
