@@ -65,7 +65,7 @@ def group_near_duplicates(df: DataFrame, key: str, text: str, width: int = 5, pe
     classes = (signed.filter("n > 0 and id is not null").groupBy("n", "sum_a", "sum_b").agg(F.min(F.struct("id", "code")).alias("first"), F.first("bands").alias("buckets"))
                .select("n", "sum_a", "sum_b", "first.*", "buckets", F.monotonically_increasing_id().alias("set")))
     classes = cut_lineage(classes, "classes")
-    found = components(link_buckets(rows, classes, width, percent)).withColumnRenamed("id", "set")
+    found = components(link_buckets(rows, classes, classes.select(F.explode("buckets").alias("bucket"), "set"), width, percent)).withColumnRenamed("id", "set")
     joined = classes.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
     first = joined.groupBy("component").agg(F.min(F.struct("id", "code")).alias("first"))
     named = cut_lineage(joined.join(first, "component").select("n", "sum_a", "sum_b", "first"), "groups")

@@ -27,6 +27,8 @@ from quire.session import cut_lineage
 
 #: No set larger than this is small. Cost of comparing a set in a list, in rows shuffled.
 MOST_SMALL, COMPARED = 48, 16
+#: Most sets of a list whose pairs are counted one by one.
+SHORT = 8
 #: Shingles counted in one part on average, how many of the commonest count as common, and bits of the table that names them.
 COUNTED, COMMON, COMMON_BITS = 1 << 22, 1 << 22, 26
 
@@ -153,6 +155,24 @@ def _keys(width: int, percent: int, small: int, common):
     return keys
 
 
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, set): the lists that have several sets; ``sets`` has the columns set, n and lists.
+
+    Short lists are taken apart into pairs, of which those go on that share as many of their listed shingles as sets alike enough do.
+    In the common order, of two sets the one whose listed shingles end first has among them all that it shares with the other so far.
+    """
+    lists = sets.select("set", "n", F.explode("lists").alias("shingle"))
+    shared = cut_lineage(lists.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1"), "shared-lists")
+    lists = cut_lineage(possible_members(lists, shared, "shingle").join(shared, "shingle"), "lists")
+    members = lists.filter(F.col("members") <= SHORT).groupBy("shingle").agg(F.sort_array(F.collect_list(F.struct("set", "n"))).alias("sets"))
+    one = members.select(F.posexplode("sets").alias("place", "a"), "sets")
+    pairs = one.select("a", F.explode(F.slice("sets", F.col("place") + 2, F.lit(SHORT))).alias("b")).groupBy("a", "b").agg(F.count("*").alias("common"))
+    needed = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / F.lit(100 + percent)) - F.ceil(percent * F.greatest("a.n", "b.n") / F.lit(100)) + 1
+    sized = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+    pairs = pairs.filter(sized & (F.col("common") >= needed)).select(F.xxhash64("a.set", "b.set").alias("bucket"), F.explode(F.array("a.set", "b.set")).alias("set"))
+    return lists.filter(F.col("members") > SHORT).select(F.col("shingle").alias("bucket"), "set").union(pairs)
+
+
 def join_similar_sets(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id): the group of every document, joined by links that hold between all pairs alike enough.
 
@@ -179,7 +199,7 @@ def join_similar_sets(df: DataFrame, key: str, text: str, width: int = 5, percen
     enough = (100 + percent) * F.element_at("subset", 1) >= percent * (F.col("n") + F.col("first.n"))
     alike = possible_members(subsets, shared, "subset").join(shared, "subset").filter(enough & (F.col("set") != F.col("first.set")))
     alike = alike.select(F.greatest("set", "first.set").alias("a"), F.least("set", "first.set").alias("b")).distinct()
-    links = alike.union(link_buckets(rows, keys.select("set", "id", "code", "n", F.col("lists").alias("buckets")), width, percent))
+    links = alike.union(link_buckets(rows, keys.select("set", "id", "code", "n"), candidates(keys, percent), width, percent))
 
     found = components(links)
     joined = classes.join(found.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))

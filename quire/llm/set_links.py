@@ -92,14 +92,14 @@ def _linked(meetings: DataFrame, percent: int, name: str) -> DataFrame:
     return cut_lineage(rows.mapInArrow(_compare(percent), "a long, b long"), name)
 
 
-def link_buckets(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def link_buckets(texts: DataFrame, sets: DataFrame, spread: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join all sets alike among those that share a bucket.
 
-    ``texts`` has the rows (id, code, text), and ``sets`` for each set to be compared its number ``set``, the id and code of
-    a text that has it, its size n, and its buckets. Sets are alike if they share ``percent`` per cent of the shingles of ``width`` words that either has.
+    ``texts`` has the rows (id, code, text); ``sets`` for each set to be compared its number ``set``, the id and code of
+    a text that has it, and its size n; ``spread`` the buckets of sets, as (bucket, set). Sets are alike if they share ``percent`` per cent of the shingles of ``width`` words that either has.
     """
     classes = sets.select(F.col("set").alias("id"), "n")
-    spread = sets.select(F.explode("buckets").alias("bucket"), F.col("set").alias("id"))
+    spread = spread.select("bucket", F.col("set").alias("id"))
     # buckets with the same members are one
     buckets = (spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("members > 1")
                .groupBy("members", "first", "who").agg(F.min("bucket").alias("bucket")).drop("who"))

@@ -148,6 +148,7 @@ def few_changes(rng, sizes):
 def test_joined_sets_equal_all_pairs(spark, monkeypatch, width, percent, most):
     """Whichever sets count as small."""
     monkeypatch.setattr(set_join, "MOST_SMALL", most)
+    monkeypatch.setattr(set_join, "SHORT", 8 if width == 3 else 3)
     texts = [None, "", " \n", "One two", "one TWO", "one two three", *few_changes(np.random.default_rng(6), [2, 9, 10, 11, 17, 19, 20, 21, 29, 40, 60, 150])]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r.component_id for r in set_join.join_similar_sets(df, "doc_id", "text", width, percent).collect()}
