@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.jobs.feed import feed_items, known_keys
-from quire.jobs.writing import finish_reviews
+from quire.jobs.writing import finish_reviews, lessons_table, open_checkpoints
 from quire.operators import calendar as K
 from quire.operators import corpus as C
 from quire.operators import enrich as En
@@ -24,6 +24,7 @@ from quire.operators.relational import bucketed_number, outcome_counts
 from quire.functions.shipping import ship_module
 from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
+from quire.sources.state import SavedTables
 from quire.sources.tables import read_table, vault_notes
 
 AS_OF = "2026-07-01"
@@ -60,26 +61,24 @@ def update_link_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_inbox_ingest(spark: SparkSession, root: str, dry_run: bool = False, force: bool = False, archived: DataFrame | None = None) -> DataFrame:
-    """Parse, label and plan the inbox; unless dry, write pages, archive list, index and log.
+    """Parse, label and plan the inbox; unless dry, write pages and save archive list, index and log.
 
-    ``archived`` (domain, filename) is the archive of earlier runs, whose notes are skipped. Returns the plan. Outputs go to new
-    folders under the work folder: pages (summary layout, partitioned by domain), archive (all moved sources, for the next run),
-    index (next index snapshot) and log (one row per insert).
+    ``archived`` (domain, filename) is the archive of earlier runs, by default what they saved; its notes are skipped. Returns the
+    plan. Pages are Markdown files in a new folder. Saved in one step are archive (the sources moved by this run), index (the next
+    index) and log (one row per insert).
     """
+    saved = SavedTables(spark, "raw-inbox")
     inbox = cut_lineage(_labelled(spark, root, "inbox"))
     pages = cut_lineage(_pages(spark, root), "labelled-pages")
-    archived = archived if archived is not None else spark.createDataFrame([], "domain string, filename string")
+    archived = archived if archived is not None else saved.with_added("archive", spark.createDataFrame([], "domain string, filename string"))
     plan = cut_lineage(I.plan_ingest(inbox, pages, archived, force))
     if dry_run:
         return plan
     todo = plan.filter(F.col("action").isin("insert", "overwrite")).select("note_id", "action")
     rows = inbox.join(todo, "note_id")
     I.write_documents(I.render_document(rows, "summary"), fresh_path(spark, "pages"))
-    archived.select("domain", "filename").unionByName(rows.select("domain", "filename")).distinct().write.parquet(fresh_path(spark, "archive"))
-    I.update_link_index(I.page_links(pages), plan.filter("action = 'insert'")) \
-        .write.parquet(fresh_path(spark, "index"))
-    plan.filter("update_index").select("note_id", "title", "domain", F.lit(AS_OF).alias("date")) \
-        .write.parquet(fresh_path(spark, "log"))
+    saved.save(archive=rows.select("domain", "filename").distinct(), index=I.update_link_index(I.page_links(pages), plan.filter("action = 'insert'")),
+               log=plan.filter("update_index").select("note_id", "title", "domain", F.lit(AS_OF).alias("date")))
     return plan
 
 
@@ -111,15 +110,15 @@ def feed_ingest(spark: SparkSession, root: str, summarise: Callable[[list[str]],
 
 
 def export_raw_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Render every feed video in the raw layout, labelled by domain, and write the table by domain."""
+    """Render every feed video in the raw layout and write one Markdown file for each, in a folder for its domain."""
     vids = Fd.one_per_video(Fd.flatten_feed(feed_items(spark, root), AS_OF))
     caps = Fd.clean_captions(read_table(spark, root, "caption_files"))
     rows = (vids.join(caps, "video_id", "left").join(Fd.assign_names(vids), "video_id")
             .withColumn("content", F.col("description")).withColumn("summary", F.col("description")))
     rows = En.label_documents(rows)
     docs = cut_lineage(I.render_document(rows, "raw"))
-    out = I.write_documents(docs, fresh_path(spark, "export"))
-    return spark.read.parquet(out).select("domain", "path", "text")
+    I.write_documents(docs, fresh_path(spark, "export"))
+    return docs.select("domain", "path", "text")
 
 
 # --------------------------------------------------------------------------- lesson review
@@ -130,11 +129,11 @@ def lesson_review_gate(spark: SparkSession, root: str, urls: DataFrame | None =
 
     ``urls`` (probe_id, page_url) asks for lessons, by default for all. Stages finished by an earlier run are taken from its checkpoints.
     """
-    lessons = read_table(spark, root, "lessons")
+    lessons = lessons_table(spark, root)
     probes = urls if urls is not None else lessons.select(F.col("lesson_id").alias("probe_id"), "page_url")
     found = L.lookup_by_url(probes, lessons).filter("status = 'found'").select("lesson_id").distinct()
     asked = lessons.join(found, "lesson_id", "left_semi")
-    return finish_reviews(lessons, asked, read_table(spark, root, "review_checkpoints"), cut, analyse).join(L.length_gate(asked).select("lesson_id", "verdict"), "lesson_id")
+    return finish_reviews(lessons, asked, open_checkpoints(spark, root), cut, analyse).join(L.length_gate(asked).select("lesson_id", "verdict"), "lesson_id")
 
 
 # --------------------------------------------------------------------------- voice profile
@@ -233,16 +232,18 @@ def calendar_event_create(spark: SparkSession, root: str, calendars: DataFrame |
     """Validate requests, check conflicts on the chosen calendar, route invitations, create the events.
 
     ``calendars`` says which calendar a requested name means (see :func:`named_calendars`, its default). Requests for other names are rejected,
-    as the event could land on a stranger's calendar. Rejected requests go to a quarantine snapshot with their reason; created events
-    are appended to a new calendar snapshot, where the next run finds them as conflicts. Returns one row per created event.
+    as the event could land on a stranger's calendar. Rejected requests are saved with their reason, and created events
+    join the calendar, where the next run finds them as conflicts; it takes up new requests only. Returns one row per created event.
     """
+    saved = SavedTables(spark, "events")
     reqs = read_table(spark, root, "event_requests")
-    events = read_table(spark, root, "calendar_entries")
+    if saved.kept:
+        reqs = reqs.join(saved.with_added("requests", reqs.select("request_id").limit(0)), "request_id", "left_anti").select(reqs.columns)
+    events = saved.with_added("created", read_table(spark, root, "calendar_entries"))
     v = cut_lineage(K.validate_event_requests(reqs))
     known = calendars if calendars is not None else named_calendars(events)
     v = cut_lineage(v.join(known, "calendar", "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("calendar_id").isNull(), "no single calendar of that name"))), "placed-requests")
-    v.filter(F.col("reason").isNotNull()).write.parquet(fresh_path(spark, "event-quarantine"))
     probes = v.filter(F.col("reason").isNull())
     conflicts = K.overlaps(probes.select(F.col("request_id").alias("probe_id"), "calendar_id",
                                          F.col("start_ts").alias("p_start"), F.col("end_ts").alias("p_end")),
@@ -261,8 +262,7 @@ def calendar_event_create(spark: SparkSession, root: str, calendars: DataFrame |
     created = cut_lineage(created)
     new_rows = created.select("event_id", "calendar_id", "calendar_name", "title", "start_ts", "end_ts", F.lit(False).alias("all_day"), "location",
                               F.lit("").alias("link"), F.lit(as_of).cast("timestamp").alias("updated_at"))
-    snapshot = events.unionByName(new_rows, allowMissingColumns=True)
-    snapshot.write.parquet(fresh_path(spark, "calendar_entries"))
+    saved.save(created=new_rows, quarantine=v.filter(F.col("reason").isNotNull()), requests=v.select("request_id"))
     return created
 
 

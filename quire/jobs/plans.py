@@ -14,6 +14,7 @@ from quire.plans import menu as M
 from quire.plans import pacing as P
 from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
+from quire.sources.state import SavedTables
 from quire.sources.tables import read_table
 
 #: When planned weeks are saved to the meal log, unless the caller says otherwise.
@@ -21,8 +22,8 @@ AS_OF = "2026-07-01 00:00:00"
 
 
 def meal_log(spark, root):
-    """The weekly meal log."""
-    return read_table(spark, root, "meal_log")
+    """The weekly meal log, with the weeks that earlier runs have planned."""
+    return SavedTables(spark, "meal-log").with_added("entries", read_table(spark, root, "meal_log"))
 
 
 def requests(spark, root):
@@ -151,13 +152,13 @@ def rank_candidates(spark: SparkSession, root: str) -> DataFrame:
 def weekly_meal_plan(spark: SparkSession, root: str, confirmed_at: str = AS_OF) -> DataFrame:
     """Plan a week of dinners for every request and append the weeks to the meal log.
 
-    The plan and the next meal log are written to new paths; the log that was read stays as it is. Every
+    The weeks are saved for later runs to find in the log; the files of the log that was read stay as they are. Every
     request's week becomes one entry of its household, stamped with ``confirmed_at``.
     """
     x = _Inputs(spark, root)
     plan = cut_lineage(_with_sides(x, x.plan()), "week-plan")
     weeks = x.requests.select("owner_id", "request_id", M.week_start().alias("week_of"))
-    _write_log(x.log, P.week_entries(weeks, plan, P.last_entry(x.log), confirmed_at))
+    _save_weeks(x.log, P.week_entries(weeks, plan, P.last_entry(x.log), confirmed_at))
     return plan.select("request_id", "owner_id", "week_of", "day_no", "day", "date", "note_id", "meal", "protein", "effort", "tier")
 
 
@@ -171,11 +172,9 @@ def _with_sides(x: _Inputs, plan: DataFrame) -> DataFrame:
     return plan.join(sides.select("request_id", "day_no", "side"), ["request_id", "day_no"])
 
 
-def _write_log(log: DataFrame, entries: DataFrame) -> str:
-    """Write the meal log with further entries to a new path."""
-    out = fresh_path(log.sparkSession, "meal_log")
-    log.unionByName(entries.select(*log.columns)).write.mode("errorifexists").parquet(out)
-    return out
+def _save_weeks(log: DataFrame, entries: DataFrame) -> None:
+    """Add entries to the meal log that the next run reads; the log's own files stay as they are."""
+    SavedTables(log.sparkSession, "meal-log").save(entries=entries.select(*log.columns))
 
 
 def month_meal_plan(spark: SparkSession, root: str, n_weeks: int = 4, confirmed_at: str = AS_OF) -> DataFrame:
@@ -184,7 +183,7 @@ def month_meal_plan(spark: SparkSession, root: str, n_weeks: int = 4, confirmed_
     The wishes are those of the household's newest request, and the first week follows the last one in its
     meal log. Each planned week joins the log before the next is planned, so its meals aren't repeated and its
     proteins count as used. The rules look back 26 entries at most, so only those are carried from
-    week to week; the whole log is read for them once, and written once with the new entries, to a new path.
+    week to week; the whole log is read for them once, and the new entries are saved together, so that the next run goes on from them.
     """
     x = _Inputs(spark, root)
     last = cut_lineage(P.last_entry(x.log), "last-entries")
@@ -204,7 +203,7 @@ def month_meal_plan(spark: SparkSession, root: str, n_weeks: int = 4, confirmed_
         log = log.unionByName(new.select(*log.columns))
         plans.append(plan.withColumn("week_no", F.lit(week + 1)))
         entries.append(new)
-    _write_log(x.log, reduce(DataFrame.unionByName, entries))
+    _save_weeks(x.log, reduce(DataFrame.unionByName, entries))
     return reduce(DataFrame.unionByName, plans).select("owner_id", "week_no", "day_no", "week_of", "note_id", "meal", "protein", "tier")
 
 

@@ -107,14 +107,36 @@ def block_tree_depth(notes: DataFrame) -> DataFrame:
                     F.col("x.tr.depth").cast("int").alias("depth"), F.col("x.tr.path").alias("path")))
 
 
+def _nested_payloads(blocks: Column) -> Column:
+    """The top-level blocks of a note, each as JSON with the bullets below it as ``children``.
+
+    ``blocks`` holds (blk, tr) pairs in line order. They are folded from the last line up: when a bullet's turn comes,
+    all its children are complete, and it takes them from those that wait for a parent.
+    """
+    waiting = F.array().cast("array<struct<parent:int,json:string>>")
+    done = F.array().cast("array<struct<line_no:int,json:string>>")
+
+    def step(acc, x):
+        line = x["blk"]["line_no"]
+        own = F.transform(F.filter(acc["waiting"], lambda w: w["parent"] == line), lambda w: w["json"])
+        alone = F.to_json(nstruct(type=x["blk"]["type"], text=x["blk"]["text"], url=x["blk"]["url"]))
+        whole = F.when(F.size(own) == 0, alone).otherwise(
+            F.concat(F.substr(alone, F.lit(1), F.length(alone) - 1), F.lit(',"children":['), F.array_join(own, ","), F.lit("]}")))
+        top = x["tr"]["parent"].isNull()
+        others = F.filter(acc["waiting"], lambda w: w["parent"] != line)
+        return nstruct(waiting=F.when(top, others).otherwise(F.concat(F.array(nstruct(parent=x["tr"]["parent"], json=whole)), others)),
+                       done=F.when(top, F.concat(F.array(nstruct(line_no=line, json=whole)), acc["done"])).otherwise(acc["done"]))
+
+    return F.aggregate(F.reverse(blocks), nstruct(waiting=waiting, done=done), step, lambda acc: acc["done"])
+
+
 def publish_batches(notes: DataFrame, size: int = 100) -> DataFrame:
     """Top-level blocks of each note in ordered batches of ``size``, as an outbox.
 
-    Nested bullets travel with their top-level parent, so only blocks without
-    a parent are batched. Batches are cut inside each note's block array.
+    Nested bullets travel within their parent, so every block is in exactly one
+    payload. Batches are cut inside each note's block array.
     """
-    top = F.transform(F.filter("b", lambda x: (x["blk"]["type"] != "blank") & x["tr"]["parent"].isNull()),
-                      lambda x: x["blk"])
+    top = _nested_payloads(F.filter("b", lambda x: x["blk"]["type"] != "blank"))
     tc = F.col("top")
     n_batches = F.ceil(F.size(tc) / F.lit(size)).cast("int")
     batches = F.transform(F.sequence(F.lit(0), n_batches - 1), lambda k: F.slice(tc, k * size + 1, size))
@@ -125,8 +147,7 @@ def publish_batches(notes: DataFrame, size: int = 100) -> DataFrame:
                     F.size("bl").cast("int").alias("n_blocks"),
                     F.col("bl")[0]["line_no"].cast("int").alias("first_line"),
                     F.element_at("bl", -1)["line_no"].cast("int").alias("last_line"),
-                    F.to_json(F.transform("bl", lambda b: nstruct(type=b["type"], text=b["text"], url=b["url"])))
-                    .alias("payload")))
+                    F.concat(F.lit("["), F.array_join(F.transform("bl", lambda b: b["json"]), ","), F.lit("]")).alias("payload")))
 
 
 def replace_batches(outbox: DataFrame, batches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 ``enrich_rows`` runs the function over Arrow batches in ``mapInPandas``; the
 function receives a list of input texts and returns one reply text per
 input. Transient errors are retried with doubling waits; a batch that still
-fails gets null replies and the error text, and the fallback struct fills in.
+fails is halved until only the texts at fault have no reply, and the fallback struct fills in for them.
 Replies are parsed with ``from_json`` on the JVM side after the Python step.
 """
 
@@ -18,51 +18,79 @@ from pyspark.sql import functions as F
 
 from quire.functions.shipping import ship_module
 from quire.functions.text import count_words
+from quire.session import cut_lineage
+from quire.sources.state import SavedTables
 
 TRANSIENT = (TimeoutError, ConnectionError)
 WAITS = (1, 2, 4, 8)
 
 
 def call_with_retry(fn, texts, transient=TRANSIENT, waits=WAITS, sleep=time.sleep):
-    """Call ``fn(texts)``; retry transient errors (five tries in all, waiting 1, 2, 4 and 8 seconds)."""
-    for i in range(len(waits) + 1):
+    """(reply, error) of each text. Transient errors are retried: five tries in all, waiting 1, 2, 4 and 8 seconds.
+
+    A batch that fails for good is halved until the texts that make it fail stand alone, so that these cost no other replies.
+    """
+    error = None
+    for wait in (*waits, None):
         try:
-            return list(fn(texts)), None
+            replies = list(fn(texts))
+            if len(replies) == len(texts):
+                return [(r, None) for r in replies]
+            error = f"ValueError: {len(replies)} replies to {len(texts)} texts"
+            break
         except transient as e:
-            if i == len(waits):
-                return [None] * len(texts), f"{type(e).__name__}: {e}"
-            sleep(waits[i])
+            error = f"{type(e).__name__}: {e}"
+            if wait is not None:
+                sleep(wait)
         except Exception as e:
-            return [None] * len(texts), f"{type(e).__name__}: {e}"
-    return [None] * len(texts), "unreachable"
+            error = f"{type(e).__name__}: {e}"
+            break
+    if len(texts) < 2:
+        return [(None, error)] * len(texts)
+    half = len(texts) // 2
+    # a service that is down has had its waits; its halves get one more try without any
+    waits = waits if not error.startswith(tuple(t.__name__ for t in transient)) else ()
+    return [x for part in (texts[:half], texts[half:]) for x in call_with_retry(fn, part, transient, waits, sleep)]
 
 
-def _apply(fn, input_col, key_cols, waits):
+def _apply(fn, input_col, key_cols, waits, size):
     def run(batches):
         for pdf in batches:
-            texts = [("" if t is None else str(t)) for t in pdf[input_col].tolist()]
-            replies, err = call_with_retry(fn, texts, waits=waits)
-            out = pdf[list(key_cols)].copy()
-            out["reply"] = pd.Series(replies, dtype="object")
-            out["error"] = err
-            yield out
+            for a in range(0, len(pdf), size):
+                part = pdf.iloc[a:a + size]
+                texts = ["" if t is None else str(t) for t in part[input_col].tolist()]
+                out = part[list(key_cols)].copy()
+                out["reply"], out["error"] = (pd.Series(x, index=out.index, dtype="object") for x in zip(*call_with_retry(fn, texts, waits=waits)))
+                yield out
     return run
 
 
 def enrich_rows(df: DataFrame, fn: Callable[[list[str]], list[str]], input_col: str, key_cols: list[str],
-                schema: str, fallback: Column | None = None, waits=WAITS) -> DataFrame:
+                schema: str, fallback: Column | None = None, waits=WAITS, size: int = 100, replies: SavedTables | None = None) -> DataFrame:
     """Rows of ``df`` (keys) with ``result`` parsed from ``fn``'s JSON replies and any ``error``.
 
-    Code fences around a reply are removed before parsing; a reply that does
-    not parse (or a failed batch) takes ``fallback``.
+    ``fn`` gets at most ``size`` texts at once. Code fences around a reply are removed before parsing; a reply that does
+    not parse, or none, takes ``fallback``. With ``replies``, each distinct text is asked about once, its reply is saved
+    under the text's hash, and later runs ask only about texts without one.
     """
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in key_cols)
-    out_schema = f"{key_schema}, reply string, error string"
-    replies = df.select(*key_cols, input_col).mapInPandas(_apply(fn, input_col, key_cols, waits), out_schema)
+    if replies is None:
+        answered = _asked(df.select(*key_cols, input_col), fn, input_col, key_cols, waits, size)
+    else:
+        rows = df.select(*key_cols, F.coalesce(F.col(input_col).cast("string"), F.lit("")).alias("_text")).withColumn("_hash", F.sha2("_text", 256))
+        known = replies.with_added("replies", df.sparkSession.createDataFrame([], "_hash string, reply string"))
+        new = rows.select("_hash", "_text").join(known, "_hash", "left_anti").dropDuplicates(["_hash"])
+        new = cut_lineage(_asked(new, fn, "_text", ["_hash"], waits, size), "replies")
+        replies.save(replies=new.filter("error is null").drop("error"))
+        answered = rows.drop("_text").join(known.withColumn("error", F.lit(None).cast("string")).unionByName(new), "_hash", "left").drop("_hash")
     body = F.regexp_replace(F.regexp_replace(F.col("reply"), r"^\s*```[a-zA-Z]*\s*", ""), r"\s*```\s*$", "")
     parsed = F.when(F.try_parse_json(body).isNotNull(), F.from_json(body, schema))
     result = F.coalesce(parsed, fallback) if fallback is not None else parsed
-    return replies.select(*key_cols, result.alias("result"), "error")
+    return answered.select(*key_cols, result.alias("result"), "error")
+
+
+def _asked(rows: DataFrame, fn, input_col: str, key_cols: list[str], waits, size: int) -> DataFrame:
+    keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in key_cols)
+    return rows.mapInPandas(_apply(fn, input_col, key_cols, waits, size), f"{keys}, reply string, error string")
 
 
 # Domains for labelling, and the default keyword weights per domain.
