@@ -285,6 +285,28 @@ def test_main_text_of_pages_with_an_open_head(spark):
     assert main_texts(spark, [(i, f"http://site{i}.org/", page) for i, page in enumerate(pages)]) == dict.fromkeys(range(len(pages)), "Story")
 
 
+def test_main_text_without_hints(spark):
+    """Menus and adverts go by their entropy alone, also on hosts with one page."""
+    # made-up pages, each on a host of its own
+    menus, adverts = ["Home", "News", "Sport", "About"], ["Buy now", "Great offers", "Only today"]
+    page = lambda i: (f"<body><nav><ul>{''.join(f'<li><a href=/>{m}</a>' for m in menus)}</ul></nav><div class='ad'>{adverts[i % 3]}</div>"
+                      f"<div class='t'><h1>Title {i}</h1><p>First {i}</p><p>Second {i}</p></div>")
+    df = spark.createDataFrame([(i, f"http://site{i}.org/", page(i)) for i in range(200)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(df, "page_id", "url", "html", main_text.Hints(set(), set(), set())).collect()}
+    assert got == {i: f"Title {i}\n\nFirst {i}\n\nSecond {i}" for i in range(200)}
+    tree = main_text.style_tree(df, "url", "html").collect()
+    assert len(tree) == 200 * 4 and all(0 <= r.importance <= 1 for r in tree)
+
+
+def test_main_text_keeps_lines_and_topics_whole(spark):
+    # made-up articles: what stands within a line, and sections named for their topic
+    cases = {"<p>One<script>x</script> line<noscript><div>N</div></noscript> of <svg><path d=''/><text>T</text></svg><button>Go</button>text</p>": "One line of text",
+             "<p>Before <span class='ad'>buy <span>now</span>!</span>after</p>": "Before after", "<p>Open <span class='ad'>buy<p>Next": "Open\n\nNext",
+             "<section id='related-work'><h2 id='social-impact'>Impact</h2><p>Text</p></section>": "Impact\n\nText",
+             "<p>Text</p><section id='related-posts'>Other</section><section id='comments'>Nice</section>": "Text", "<p>a<meta content=x>b<hr>c": "ab\n\nc"}
+    assert main_texts(spark, [(i, f"http://site{i}.org/", f"<article>{page}</article>") for i, page in enumerate(cases)]) == dict(enumerate(cases.values()))
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/en/", "block"), ("w.a.com", "/en/", "allow")], "host string, path string, verdict string")
     cases = {"http://A.com/en/x?q#f": ("a.com/en/", "block"), "http://w.a.com/en/": ("w.a.com/en/", "allow"), "http://ba.com/en/": ("com/", "allow"),
