@@ -6,7 +6,7 @@ Names with a number, and those of a page's or article's own element, tell pages
 apart rather than templates, and don't count.
 A node whose content differs from page to page carries texts; one that repeats
 the same few texts is furniture. So every node has an importance from 0 to 1: the entropy
-of its contents on its host, drawn towards that of the same node over all hosts where the host
+of its contents on its host, lowered towards that of the same node over all hosts where the host
 has few pages. Hints then shift it: tags such as ``<nav>`` and ``<article>``, and names such
 as ``sidebar``. A name may also belong to a wrapper of the main text, so high entropy
 outvotes it, and it ends at an article within. Footers, comments and the like vary as main
@@ -32,7 +32,7 @@ from quire.session import cut_lineage
 #: Branches below this importance are removed.
 IMPORTANT = 0.7
 #: As many pages of a host weigh as much as all hosts together.
-TRUSTED = 10
+TRUSTED = 1000
 #: So many further contents, each of its own, are added to every node's, so that a few equal ones don't make furniture.
 UNSEEN = 20
 #: Parts into which the nodes met on most hosts are split.
@@ -224,9 +224,10 @@ def style_tree(df: DataFrame, url: str, page: str, hints: Hints = Hints()) -> Da
         entropy = F.when(n > 1, 1 - F.sum(F.col("n") * F.log("n")) / n / F.log(n)).otherwise(1.0)
         return contents.groupBy(*node).agg(F.sum("pages").alias("pages"), ((n * entropy + UNSEEN) / (n + UNSEEN)).alias("entropy"))
 
-    everywhere = entropies(seen.groupBy("path", "content").agg(*sums), "path").select("path", F.col("entropy").alias("overall"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    # a content counts once for each host, so that no large host speaks for all
+    everywhere = entropies(seen.groupBy("path", "content").agg(F.count("*").alias("n"), F.count("*").alias("pages")), "path").select("path", F.col("entropy").alias("overall"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     nodes = entropies(seen, "host", "path", "role").withColumn("part", F.pmod(F.xxhash64("host"), F.lit(PARTS)).cast("int")).join(everywhere, ["path", "part"])
-    drawn = (F.col("pages") * F.col("entropy") + TRUSTED * F.col("overall")) / (F.col("pages") + TRUSTED)
+    drawn = F.least("entropy", (F.col("pages") * F.col("entropy") + TRUSTED * F.col("overall")) / (F.col("pages") + TRUSTED))
     # a name is only outvoted by several pages
     drawn = F.when(F.col("role") == REPEATED_ROLE, drawn * F.col("pages") / (F.col("pages") + 1)).otherwise(drawn)
     shift = F.element_at(F.create_map(*(F.lit(x) for pair in SHIFTS.items() for x in pair)), F.col("role").cast("int"))
