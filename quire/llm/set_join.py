@@ -29,8 +29,8 @@ from quire.session import cut_lineage
 MOST_SMALL, COMPARED = 48, 16
 #: Most sets of a list whose pairs are counted one by one.
 SHORT = 8
-#: Shingles counted in one part on average, how many of the commonest count as common, and bits of the table that names them.
-COUNTED, COMMON, COMMON_BITS = 1 << 22, 1 << 22, 26
+#: Shingles counted in one part on average, and leading bits of a hash that say where the table of levels has it.
+COUNTED, LEVEL_BITS = 1 << 22, 25
 
 _OTHER = np.uint64(0x5851F42D4C957F2D)
 
@@ -84,17 +84,17 @@ def _counted(width: int, bits: int):
     return count
 
 
-def _frequent(bits: int):
-    """The shingles of each part that occur more than once, by the power of two that their number reaches."""
-    def add(now: int, values: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+def _levels(bits: int):
+    """Each part's share of the table of levels, two to a byte: the power of two that the commonest shingle of each place reaches, up to 15."""
+    def add(part: int, values: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
         found, at = np.unique(np.frombuffer(b"".join(values), "<u4"), return_inverse=True)
-        level = np.log2(np.bincount(at, np.frombuffer(b"".join(counts), np.uint8))).astype(int)
-        place = ((np.uint64(now) << np.uint64(32)) + found >> np.uint64(32 + bits - COMMON_BITS)).astype("<u4")
-        levels = [x for x in np.unique(level).tolist() if x]
-        own = [place[level == x] for x in levels]
-        return pa.RecordBatch.from_arrays([pa.array(levels, pa.int64()), pa.array([len(x) for x in own], pa.int64()), pa.array([np.unique(x).tobytes() for x in own], pa.binary())], names=["level", "n", "places"])
+        n = np.bincount(at, np.frombuffer(b"".join(counts), np.uint8))
+        places, starts = np.unique(found >> np.uint32(32 + bits - LEVEL_BITS), return_index=True)
+        share = np.zeros(1 << LEVEL_BITS - bits, np.uint8)
+        share[places] = np.minimum(np.log2(np.maximum.reduceat(n, starts)), 15)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([(share[::2] << 4 | share[1::2]).tobytes()], pa.binary())], names=["part", "levels"])
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, values, counts = None, [], []
         for batch in batches:
             for part, own, n in zip(*(c.to_pylist() for c in batch.columns)):
@@ -106,39 +106,35 @@ def _frequent(bits: int):
                 counts.append(n)
         if values:
             yield add(now, values, counts)
-    return frequent
+    return levels
 
 
-def common_shingles(df: DataFrame, text: str, width: int, total: int) -> np.ndarray:
-    """A table of 2**COMMON_BITS bits, set where the commonest shingles' hashes fall.
+def shingle_levels(df: DataFrame, text: str, width: int, total: int) -> np.ndarray:
+    """How common shingles are, as a table of 2**LEVEL_BITS levels by the first bits of their hashes.
 
-    All ``total`` shingles are counted. However many there are, no more than COMMON of them reach the driver.
+    All ``total`` shingles are counted, each in the part that its hash names, and every part gives its share of
+    the table. So the table has the same size for any number of shingles. Where several share a place, the commonest counts.
     """
-    bits = min(COMMON_BITS, max(0, (total // COUNTED).bit_length()))
-    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
-    counts = df.select(F.col(text).alias("text")).mapInArrow(_counted(width, max(bits, 8)), "part long, values binary, n binary")
-    levels = cut_lineage(counts.repartition(min(parts, 1 << 16), "part").sortWithinPartitions("part").mapInArrow(_frequent(max(bits, 8)), "level long, n long, places binary"), "common-shingles")
-    least, room = 64, COMMON
-    for r in levels.groupBy("level").agg(F.sum("n").alias("n")).orderBy(F.desc("level")).collect():
-        room -= r.n
-        if room < 0:
-            break
-        least = r.level
-    table = np.zeros(1 << COMMON_BITS, bool)
-    for r in levels.filter(F.col("level") >= least).select("places").toLocalIterator():
-        table[np.frombuffer(r.places, "<u4")] = True
-    return np.packbits(table)
-
-
-def _keys(width: int, percent: int, small: int, common):
+    bits = min(LEVEL_BITS - 3, max(8, (total // COUNTED).bit_length()))
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // COUNTED)
+    counts = df.select(F.col(text).alias("text")).mapInArrow(_counted(width, bits), "part long, values binary, n binary")
+    shares = cut_lineage(counts.repartition(min(parts, 1 << 16), "part").sortWithinPartitions("part").mapInArrow(_levels(bits), "part long, levels binary"), "shingle-levels")
+    table = np.zeros(1 << LEVEL_BITS - 1, np.uint8)
+    for r in shares.toLocalIterator():
+        share = np.frombuffer(r.levels, np.uint8)
+        table[r.part * len(share):(r.part + 1) * len(share)] = share
+    return table
+
+
+def _keys(width: int, percent: int, small: int, levels):
     """The subsets of small sets, as their size and two sums of hashes, and the rarest shingles of those that large sets may be like."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = common.value
+        table = levels.value
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets, at = shingle_sets(rows.column("text"), width)
-                place = sets >> np.uint64(64 - COMMON_BITS)
-                late = table[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1
+                place = sets >> np.uint64(64 - LEVEL_BITS)
+                level = table[place >> np.uint64(1)] >> np.where(place & np.uint64(1), 0, 4).astype(np.uint8) & 15
                 subsets, lists = [], []
                 for a, b in zip(at.tolist(), at[1:].tolist()):
                     own, n = sets[a:b], b - a
@@ -149,8 +145,8 @@ def _keys(width: int, percent: int, small: int, common):
                             for left in combinations(range(n), n - c):
                                 found.append([c, *((sum(x) - sum(x[k] for k in left)) % (1 << 64) - (1 << 63) for x in (one, other))])
                     subsets.append(found)
-                    # those that are not common come first, each kind in the order of its hashes
-                    lists.append(own[np.argsort(late[a:b], kind="stable")[:listed(n, percent)]].view(np.int64) if n and 100 * n > percent * small else ())
+                    # the rarest come first, those of one level in the order of their hashes
+                    lists.append(own[np.argsort(level[a:b], kind="stable")[:listed(n, percent)]].view(np.int64) if n and 100 * n > percent * small else ())
                 yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("code"), pa.array(subsets, pa.list_(pa.list_(pa.int64()))), pa.array(lists, pa.list_(pa.int64()))], names=["id", "code", "subsets", "lists"])
     return keys
 
@@ -189,8 +185,8 @@ def join_similar_sets(df: DataFrame, key: str, text: str, width: int = 5, percen
     classes = cut_lineage(classes.select("n", "sum_a", "sum_b", "first.*", F.monotonically_increasing_id().alias("set")), "classes")
     sizes = {r.n: r.sets for r in classes.filter(F.col("n") <= MOST_SMALL).groupBy("n").agg(F.count("*").alias("sets")).collect()}
     total = measured.agg(F.coalesce(F.sum("n"), F.lit(0))).head()[0]
-    small, common = largest_small(sizes, percent), spark.sparkContext.broadcast(common_shingles(df, text, width, total))
-    keys = rows.filter("id is not null").mapInArrow(_keys(width, percent, small, common), "id long, code long, subsets array<array<long>>, lists array<long>")
+    small, levels = largest_small(sizes, percent), spark.sparkContext.broadcast(shingle_levels(df, text, width, total))
+    keys = rows.filter("id is not null").mapInArrow(_keys(width, percent, small, levels), "id long, code long, subsets array<array<long>>, lists array<long>")
     keys = cut_lineage(classes.join(keys.dropDuplicates(["id", "code"]), ["id", "code"]).select("set", "id", "code", "n", "subsets", "lists"), "set-keys")
 
     # of the sets with an equal subset, the smallest is like each one that is like any other

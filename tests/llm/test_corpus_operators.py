@@ -11,12 +11,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quire.llm import (language, main_text, metric_search, mixture, near_duplicates, packing, set_join, set_links,
                        sketches, token_counts, url_rules, web_archive)
 from quire.llm.components import components
+from quire.llm.ragged import shingle_sets
 
 # made-up texts: special strings, repeated symbols, several scripts, odd white space
 TEXTS = [None, "", " ", "a  b", "x<|endoftext|> y", "aaaaaaaaaaaaa", "it's we'll\n\n ok", "日本語 🎉🎉", "tab\t\tx  ", "12 345...",
@@ -160,6 +162,15 @@ def test_small_sets_are_chosen_by_cost():
     assert set_join.largest_small({40: 1000}, 80) < 40  # millions of subsets
 
 
+def test_levels_of_shingles(spark):
+    """Rare shingles are listed before common ones."""
+    # made-up words: each is in twice as many texts as the one before
+    df = spark.createDataFrame([(" ".join(f"w{k}" for k in range(8) if i < 1 << k),) for i in range(128)], "text string").repartition(3)
+    table = set_join.shingle_levels(df, "text", 1, 255)
+    places = [int(shingle_sets(pa.array([f"w{k}"]), 1)[0][0]) >> 64 - set_join.LEVEL_BITS for k in range(8)]
+    assert [table[p >> 1] >> (0 if p & 1 else 4) & 15 for p in places] == list(range(8))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.group_near_duplicates(df, "doc_id", "text").count() == set_join.join_similar_sets(df, "doc_id", "text").count() == 0
