@@ -31,6 +31,11 @@ def test_supply_note_is_csv(spark, notes):
         (1, "Beans, green", "weekly", "vegetable"), (2, "Tofu", "", "protein"), (3, 'A "b"', "x", "vegetable")]
 
 
+def test_bare_keys_say_nothing_of_a_recipe(spark, notes):
+    note = "---\ntags: [planner]\ntags:\nneeds_side:\nseason: \neffort: low\n---\n```json\n{\"meal\": \"Soup\", \"season\": \"winter\"}\n```\n"
+    assert [(r.meal, r.needs_side, r.season, r.effort) for r in vault.recipe_catalog(spark, notes(("recipes", "soup.md", note))).collect()] == [("Soup", False, "winter", "low")]
+
+
 def test_steps_name_their_amounts(spark, notes):
     recipe = {"name": "Soup", "ingredients": [{"item": "Red Onion", "amount": "2", "unit": ""}, {"item": "salt", "amount": "1", "unit": "tsp"}],
               "instructions": ["Chop the onion.", {"text": "Add SALT and red onion."}, "Serve."]}
