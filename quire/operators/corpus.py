@@ -247,8 +247,7 @@ def label_value(text: Column, label: str) -> Column:
     return F.nullif(strip(F.regexp_extract(text, pat, 1)), F.lit(""))
 
 
-def header_fields(notes: DataFrame) -> DataFrame:
-    """Bold-labelled header fields of transcript notes as columns."""
+def _header_columns() -> list[Column]:
     t = drop_cr(F.col("text"))
     v = {k: label_value(t, lab) for k, lab in LABELS.items()}
     has_url = t.contains("**URL:**")
@@ -256,8 +255,13 @@ def header_fields(notes: DataFrame) -> DataFrame:
     url = F.when(has_url, F.when(F.lower(v["url"]) == "n/a", F.lit(None)).otherwise(v["url"])).otherwise(guess)
     series = F.when(F.lower(v["series"]) == "n/a", F.lit(None)).otherwise(v["series"])
     primary = F.nullif(strip(F.substring_index(v["passages"], ";", 1)), F.lit(""))
-    return notes.select("note_id", v["title"].alias("title"), url.alias("url"), v["speaker"].alias("speaker"),
-                        series.alias("series"), v["passages"].alias("passages"), primary.alias("primary_passage"))
+    return [v["title"].alias("title"), url.alias("url"), v["speaker"].alias("speaker"),
+            series.alias("series"), v["passages"].alias("passages"), primary.alias("primary_passage")]
+
+
+def header_fields(notes: DataFrame) -> DataFrame:
+    """Bold-labelled header fields of transcript notes as columns."""
+    return notes.select("note_id", *_header_columns())
 
 
 # --------------------------------------------------------------------------- references
@@ -285,12 +289,8 @@ def _display(name: str) -> str:
     return " ".join(w[:1].upper() + w[1:] for w in name.split(" "))
 
 
-def resolve_references(notes: DataFrame, prefix: int = 2000) -> DataFrame:
-    """The main book-and-chapter reference in each transcript's opening text.
-
-    Aliases are tried longest first; the first that matches wins with its
-    first match. No match gives ``Unknown`` and ``UNKNOWN-0``.
-    """
+def _reference(prefix: int = 2000) -> Column:
+    """The reference that :func:`resolve_references` gives, as a struct of display and code."""
     sample = F.lower(F.substr(F.col("text"), F.lit(1), F.lit(prefix)))
     res = None
     for alias, name, code in _aliases():
@@ -298,8 +298,16 @@ def resolve_references(notes: DataFrame, prefix: int = 2000) -> DataFrame:
         ch = F.regexp_extract(sample, pat, 1).try_cast("int").cast("string")
         hit = nstruct(display=F.concat(F.lit(_display(name) + " "), ch), code=F.concat(F.lit(code + "-"), ch))
         res = F.when(sample.rlike(pat), hit) if res is None else res.when(sample.rlike(pat), hit)
-    res = res.otherwise(nstruct(display=F.lit("Unknown"), code=F.lit("UNKNOWN-0")))
-    return notes.select("note_id", res.alias("r")).select("note_id", "r.display", "r.code")
+    return res.otherwise(nstruct(display=F.lit("Unknown"), code=F.lit("UNKNOWN-0")))
+
+
+def resolve_references(notes: DataFrame, prefix: int = 2000) -> DataFrame:
+    """The main book-and-chapter reference in each transcript's opening text.
+
+    Aliases are tried longest first; the first that matches wins with its
+    first match. No match gives ``Unknown`` and ``UNKNOWN-0``.
+    """
+    return notes.select("note_id", _reference(prefix).alias("r")).select("note_id", "r.display", "r.code")
 
 
 def reference_codes(text: Column) -> Column:
@@ -377,9 +385,7 @@ def normalize_headers(notes: DataFrame, overrides: DataFrame | None = None) -> D
     The leading heading and lines of known header labels are replaced; other bold lines are text
     and stay. A given speaker in ``overrides`` (note_id, speaker) beats the extracted one.
     """
-    fields = header_fields(notes)
-    refs = resolve_references(notes)
-    df = notes.join(fields, "note_id").join(refs, "note_id")
+    df = notes.select("note_id", "text", *_header_columns(), _reference()["display"].alias("display"))
     if overrides is not None:
         df = df.join(overrides.select("note_id", F.col("speaker").alias("_sp")), "note_id", "left") \
             .withColumn("speaker", F.coalesce("_sp", "speaker"))
