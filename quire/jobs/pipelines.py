@@ -245,10 +245,8 @@ def calendar_event_create(spark: SparkSession, root: str, calendars: DataFrame |
     v = cut_lineage(v.join(known, "calendar", "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("calendar_id").isNull(), "no single calendar of that name"))), "placed-requests")
     probes = v.filter(F.col("reason").isNull())
-    conflicts = K.overlaps(probes.select(F.col("request_id").alias("probe_id"), "calendar_id",
-                                         F.col("start_ts").alias("p_start"), F.col("end_ts").alias("p_end")),
-                           events)
-    n_conf = conflicts.groupBy("probe_id").agg(F.count(F.lit(1)).alias("n_conflicts"))
+    n_conf = K.count_conflicts(probes.select(F.col("request_id").alias("probe_id"), "calendar_id", F.col("start_ts").alias("p_start"),
+                                             F.col("end_ts").alias("p_end")), events)
     invites = K.route_attendees(v).groupBy("request_id").agg(F.sort_array(F.collect_list("recipient")).alias("invitees"))
     top = events.agg(F.max("event_id")).first()[0] or 0
     numbered = bucketed_number(probes, [], [F.col("request_id")], F.floor(F.col("request_id") / 1_000_000),
