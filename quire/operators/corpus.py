@@ -271,43 +271,52 @@ BOOKS = [("orrin", "ORR"), ("tessaly", "TES"), ("1 vandor", "1VA"), ("2 vandor",
          ("cassiar", "CAS"), ("lethe minor", "LEM"), ("quill", "QUI"), ("amberlin", "AMB")]
 
 
-def _aliases():
-    """(alias, name, code) for every name and lower-cased code, longest first, then dictionary order."""
-    al = []
-    for name, code in BOOKS:
-        al.append((name, name, code))
-        al.append((code.lower(), name, code))
+def _aliases(books=None):
+    """(alias, name, code) for every name, lower-cased code and further alias, longest first, then dictionary order."""
+    al = [(alias.lower(), name, code) for name, code, *more in books or BOOKS for alias in (name, code, *more)]
     return sorted(al, key=lambda a: -len(a[0]))
 
 
-def _ref_pattern(alias: str) -> str:
-    import re
-    return r"(?U)\b" + re.escape(alias).replace("\\ ", " ") + r"\.?\s+(\d+)\b"
-
-
 def _display(name: str) -> str:
     return " ".join(w[:1].upper() + w[1:] for w in name.split(" "))
 
 
-def _reference(prefix: int = 2000) -> Column:
-    """The reference that :func:`resolve_references` gives, as a struct of display and code."""
+def _reference(prefix: int = 2000, books=None) -> Column:
+    """The reference that :func:`resolve_references` gives, as a struct of display and code.
+
+    The words before each number are looked up in the list of aliases, so the text is read as often for ten aliases as
+    for ten thousand.
+    """
+    aliases = _aliases(books)
+    column = lambda values: F.split(F.lit("\n".join(values)), "\n", -1)
     sample = F.lower(F.substr(F.col("text"), F.lit(1), F.lit(prefix)))
-    res = None
-    for alias, name, code in _aliases():
-        pat = _ref_pattern(alias)
-        ch = F.regexp_extract(sample, pat, 1).try_cast("int").cast("string")
-        hit = nstruct(display=F.concat(F.lit(_display(name) + " "), ch), code=F.concat(F.lit(code + "-"), ch))
-        res = F.when(sample.rlike(pat), hit) if res is None else res.when(sample.rlike(pat), hit)
-    return res.otherwise(nstruct(display=F.lit("Unknown"), code=F.lit("UNKNOWN-0")))
+    before = []
+    for more in sorted({alias.count(" ") for alias, _, _ in aliases}):
+        phrase = F.lit(r"(?U)\b(?=(\w+(?: \w+){%d})\.?\s+(\d+)\b)" % more)
+        before.append(F.arrays_zip(F.regexp_extract_all(sample, phrase, 1).alias("phrase"), F.regexp_extract_all(sample, phrase, 2).alias("chapter")))
+    known = F.transform(F.concat(*before), lambda x, i: nstruct(
+        rank=F.array_position(column([alias for alias, _, _ in aliases]), x["phrase"]).cast("int"), i=i, chapter=x["chapter"]))
+    best = F.array_min(F.filter(known, lambda x: x["rank"] > 0))
+
+    def found(x):
+        chapter = x["chapter"].try_cast("int").cast("string")
+        return nstruct(display=F.concat(F.element_at(column([_display(name) for _, name, _ in aliases]), x["rank"]), F.lit(" "), chapter),
+                       code=F.concat(F.element_at(column([code for _, _, code in aliases]), x["rank"]), F.lit("-"), chapter))
 
+    unknown = nstruct(display=F.lit("Unknown"), code=F.lit("UNKNOWN-0"))
+    return F.coalesce(F.get(F.transform(F.filter(F.array(best), lambda x: x.isNotNull()), found), 0), unknown)
 
-def resolve_references(notes: DataFrame, prefix: int = 2000) -> DataFrame:
+
+def resolve_references(notes: DataFrame, prefix: int = 2000, books=None) -> DataFrame:
     """The main book-and-chapter reference in each transcript's opening text.
 
     Aliases are tried longest first; the first that matches wins with its
     first match. No match gives ``Unknown`` and ``UNKNOWN-0``.
+
+    ``books`` is the caller's dictionary: (name, code, further aliases...) for each book, where names and aliases are
+    words with single spaces between them. Names and codes are aliases, too.
     """
-    return notes.select("note_id", _reference(prefix).alias("r")).select("note_id", "r.display", "r.code")
+    return notes.select("note_id", _reference(prefix, books).alias("r")).select("note_id", "r.display", "r.code")
 
 
 def reference_codes(text: Column) -> Column:
