@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import corpus as C
 from quire.session import cut_lineage, fresh_path
 from quire.sources.tables import read_table, vault_notes
+from quire.sources.vault import scan_notes
 
 
 def program_notes(spark, root):
@@ -122,3 +123,10 @@ def completeness_rollup(spark: SparkSession, root: str) -> DataFrame:
 def workout_audit_report(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown audit report per program, written to a new path and read back."""
     return cut_lineage(C.workout_audit_report(audit(spark, root)), "audit-reports")
+
+
+def passage_index(spark: SparkSession, root: str, dictionary: DataFrame | None = None) -> DataFrame:
+    """All notes on every chapter, found by the caller's dictionary (alias, code), by default that of the library."""
+    if dictionary is None:
+        dictionary = spark.createDataFrame([(alias, code) for alias, _, code in C._aliases()], "alias string, code string")
+    return C.passage_index(scan_notes(vault_notes(spark, root)), dictionary)

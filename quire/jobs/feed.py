@@ -75,3 +75,8 @@ def approx_distinct_videos(spark: SparkSession, root: str) -> DataFrame:
 def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
     """Daily forecast rows per location and date from the landed payloads, latest fetch winning."""
     return Fd.forecast_rows(read_table(spark, root, "forecast_payloads"))
+
+
+def playlist_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each video was in each playlist, when it vanished, and whether a note has saved it."""
+    return Fd.playlist_history(feed_items(spark, root), known_keys(spark, root))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.jobs.corpus import plain_text_corpus
 from quire.operators import calendar as K
 from quire.operators import finance as Fi
 from quire.operators import lessons as L
@@ -176,3 +177,8 @@ def style_profile(spark: SparkSession, root: str) -> DataFrame:
 def silence_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Where each recorded audio stream stops, and how many chunks it keeps."""
     return S.silence_cutoff(read_table(spark, root, "audio_chunks"))
+
+
+def signature_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The ten phrases that set each author's edited lessons apart from other authors and the transcripts."""
+    return L.signature_phrases(lessons(spark, root), plain_text_corpus(spark, root))

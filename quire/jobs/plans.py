@@ -12,10 +12,11 @@ from quire.operators.relational import keep_first
 from quire.plans import groceries as G
 from quire.plans import menu as M
 from quire.plans import pacing as P
+from quire.plans.starches import patch_starches, served_starches, with_texts
 from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
 from quire.sources.state import SavedTables
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, vault_notes
 
 #: When planned weeks are saved to the meal log, unless the caller says otherwise.
 AS_OF = "2026-07-01 00:00:00"
@@ -278,3 +279,10 @@ def plan_blocks(spark: SparkSession, root: str) -> DataFrame:
     shopping = G.shopping_list(plan, x.ingredients(), x.on_hand(), x.pantry)
     steps = G.annotate_steps(V.recipe_steps(x.notes))
     return G.plan_blocks(plan, sides, x.ingredients(), steps, shopping)
+
+
+def update_recipe_starches(spark: SparkSession, root: str) -> DataFrame:
+    """Recipes that now recommend the starch last served with them; the next vault notes are written to a new folder."""
+    patched = cut_lineage(patch_starches(J.recipe_notes(spark, root), served_starches(meal_log(spark, root))), "patched-recipes")
+    with_texts(vault_notes(spark, root), patched).write.parquet(fresh_path(spark, "vault-notes"))
+    return patched

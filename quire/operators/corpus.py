@@ -319,6 +319,41 @@ def resolve_references(notes: DataFrame, prefix: int = 2000, books=None) -> Data
     return notes.select("note_id", _reference(prefix, books).alias("r")).select("note_id", "r.display", "r.code")
 
 
+def passage_index(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Which notes mention which chapter, and how often: (code, chapter, note_id, n_mentions).
+
+    ``dictionary`` (alias, code) holds any number of aliases of one to three words. The words before every number in the
+    texts are joined with it. Of references that overlap, the one with the longest alias counts, then the earlier one.
+    """
+    char = r"[\p{L}\p{Nd}_]"
+
+    def starting(n: int) -> Column:
+        """References whose alias has ``n`` words, with the places of their first and last word."""
+        # one match for every word, empty if no reference starts there, so that a match's place is that of its word
+        start = F.lit(rf"(?U)(?<!{char})(?={char})(?=({char}+(?: {char}+){{{n - 1}}})\.?\s+([0-9]+)(?!{char})|)")
+        both = F.arrays_zip(F.regexp_extract_all("text", start, 1).alias("alias"), F.regexp_extract_all("text", start, 2).alias("chapter"))
+        words = F.transform(both, lambda x, i: nstruct(first=i, last=i + n, alias=F.lower(x["alias"]), chapter=x["chapter"]))
+        return F.filter(words, lambda x: x["alias"] != "")
+
+    known = dictionary.select(F.lower("alias").alias("alias"), "code")
+    refs = notes.filter("text is not null").select("note_id", F.inline(F.concat(*map(starting, (1, 2, 3))))).join(known, "alias")
+
+    walk = Window.partitionBy("note_id").orderBy("first", "last")
+    apart = F.col("first") > F.max("last").over(walk.rowsBetween(Window.unboundedPreceding, -1))
+    refs = refs.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "cluster", F.sum("apart").over(walk.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = F.sort_array(F.collect_list(nstruct(rank=-F.length("alias"), first=F.col("first"), last=F.col("last"), code=F.col("code"), chapter=F.col("chapter"))))
+
+    def choose(kept, x):
+        taken = F.exists(kept, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(x)))
+
+    none = F.array().cast("array<struct<rank:int,first:int,last:int,code:string,chapter:string>>")
+    return (refs.groupBy("note_id", "cluster").agg(ranked.alias("refs"))
+            .select("note_id", F.inline(F.aggregate("refs", none, choose)))
+            .groupBy("code", F.regexp_replace("chapter", "^0+(?=[0-9])", "").alias("chapter"), "note_id").agg(F.count("*").alias("n_mentions")))
+
+
 def reference_codes(text: Column) -> Column:
     """Distinct reference codes (CODE-chapter) found anywhere in the text, case-insensitive."""
     al = _aliases()

@@ -199,3 +199,28 @@ def forecast_rows(payloads: DataFrame) -> DataFrame:
     return best.select("location_id", "date", F.col("m.r.high").alias("high"), F.col("m.r.low").alias("low"),
                        F.col("m.r.rain").alias("rain"), F.col("m.r.rain_prob").alias("rain_prob"),
                        F.col("m.r.wind").alias("wind"), F.col("m.fetched_at").alias("fetched_at"))
+
+
+def playlist_history(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """When each video was in each playlist: one row per unbroken run of fetches that hold it.
+
+    ``gone_at`` is the first fetch without it after the run, and ``saved`` tells whether a stored note records the video
+    (``known`` as in :func:`new_feed_records`), so gone videos that nobody saved can be found. Removed entries hold no
+    video, but their fetch counts.
+    """
+    by_time = Window.partitionBy("playlist_id").orderBy("fetched_at")
+    fetches = (feed.select("playlist_id", "fetched_at").distinct()
+               .withColumn("fetch_no", F.row_number().over(by_time)).withColumn("next_at", F.lead("fetched_at").over(by_time)))
+    held = feed.filter("video_id is not null").select("playlist_id", "fetched_at", "video_id").distinct()
+    own = Window.partitionBy("playlist_id", "video_id").orderBy("fetch_no")
+    runs = (held.join(fetches, ["playlist_id", "fetched_at"])
+            .withColumn("run", F.col("fetch_no") - F.row_number().over(own))
+            .groupBy("playlist_id", "video_id", "run")
+            .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+                 F.max(F.struct("fetch_no", "next_at")).alias("last"), F.count("*").alias("n_fetches")))
+    by_url = (F.col("key") == "source_url") & F.col("value").startswith(WATCH_URL)
+    recorded = (known.select(F.when(F.col("key") == "video_id", F.col("value")).when(by_url, F.substr("value", F.lit(len(WATCH_URL) + 1))).alias("video_id"))
+                .filter("video_id is not null").distinct().withColumn("saved", F.lit(True)))
+    return runs.join(recorded, "video_id", "left").select(
+        "playlist_id", "video_id", "first_seen", "last_seen", F.col("last.next_at").alias("gone_at"), "n_fetches",
+        F.coalesce("saved", F.lit(False)).alias("saved"))

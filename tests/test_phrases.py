@@ -27,8 +27,8 @@ def test_a_phrase_of_one_author_comes_first(spark):
                 sentences[::5] = [f"{s}, mind the gentle turn" for s in sentences[::5]]
             rows.append((author, f"{author}{i}", ". ".join(sentences) + "."))
     df = spark.createDataFrame([*rows, ("d", "d0", ""), ("e", "e0", None)], "author_id string, lesson_id string, final_edited string")
-    first = {r.author_id: (r.phrase, r.n) for r in L.telling_phrases(df).filter("rank = 1").collect()}
-    assert first["b"] == ("mind the gentle turn", 24)
+    first = {r.author_id: (r.phrase, r.n_uses) for r in L.signature_phrases(df).filter("rn = 1").collect()}
+    assert first["b"] == ("mind the gentle", 24)
     assert "d" not in first and "e" not in first
     profile = {(r.author_id, r.kind): r.examples for r in L.style_profile(df).collect()}
-    assert profile["b", "transitions"][0] == "mind the gentle turn"
+    assert profile["b", "transitions"][0] == "mind the gentle"
