@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quire.jobs import vault as J
 from quire.operators.relational import keep_first
+from quire.operators.ingest import write_documents
 from quire.plans import groceries as G
 from quire.plans import menu as M
 from quire.plans import pacing as P
+from quire.plans.checklists import grocery_documents
 from quire.plans.starches import patch_starches, served_starches, with_texts
 from quire.session import cut_lineage, fresh_path
 from quire.sources import vault as V
@@ -286,3 +288,14 @@ def update_recipe_starches(spark: SparkSession, root: str) -> DataFrame:
     patched = cut_lineage(patch_starches(J.recipe_notes(spark, root), served_starches(meal_log(spark, root))), "patched-recipes")
     with_texts(vault_notes(spark, root), patched).write.parquet(fresh_path(spark, "vault-notes"))
     return patched
+
+
+def grocery_list_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned week's shopping list as a Markdown checklist, each written as a file in its household's folder."""
+    x = _Inputs(spark, root)
+    lines = G.shopping_lines(x.requests, x.plan(), x.ingredients(), x.on_hand(), x.pantry)
+    weeks = x.requests.select("request_id", "owner_id", "as_of", M.week_start().alias("week_of"))
+    docs = cut_lineage(grocery_documents(weeks, x.plan(), lines, x.ingredients()), "grocery-lists")
+    write_documents(docs.join(weeks, "request_id").select(F.col("owner_id").cast("string").alias("domain"), F.col("filename").alias("path"), "text"),
+                    fresh_path(spark, "grocery-files"))
+    return docs

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.session import fresh_path
 from quire.sources import vault as V
+from quire.sources.markdown import read_folder
 from quire.sources.tables import vault_notes
 
 AS_OF = "2026-07-01"
@@ -90,3 +92,10 @@ def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     from quire.operators.relational import duplicate_rows as dup
     from quire.sources.tables import read_table
     return dup(read_table(spark, root, "vault_notes").select("note_id", "path"), ["path"])
+
+
+def import_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The Markdown files of a folder as a table that other jobs can read, written to a new path."""
+    out = fresh_path(spark, "imported-notes")
+    read_folder(spark, folder).write.parquet(out)
+    return spark.read.parquet(out).select("path", "collection", "filename", "stem", "text", "n_bytes")
