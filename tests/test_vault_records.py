@@ -91,3 +91,10 @@ def test_signature_phrases_equal_a_plain_count(spark):
     for r in L.signature_phrases(spark.createDataFrame(rows, "author_id string, final_edited string"), spark.createDataFrame(others, "text string")).orderBy("author_id", "rn").collect():
         got.setdefault(r.author_id, []).append((r.phrase, r.n_uses, round(r.score, 3)))
     assert got == expected
+
+
+def test_the_newest_patch_of_a_key_wins(spark):
+    table = spark.createDataFrame([(k, "old", None) for k in "abc"], "id string, note string, updated_at timestamp_ntz")
+    patches = spark.createDataFrame([("a", "z", 1), ("a", "b", 3), ("a", "y", 2), ("b", "gone", 1), ("b", None, 2), ("x", "new", 1)], "id string, note string, version int")
+    got = {r.id: (r.note, r.status, r.updated_at) for r in L.patch_rows(table, patches, "id", "note", "2025-03-01 00:00:00", "version").collect()}
+    assert got == {"a": ("b", "patched", DAY), "b": (None, "patched", DAY), "c": ("old", "unchanged", None)}
