@@ -36,6 +36,12 @@ def test_bare_keys_say_nothing_of_a_recipe(spark, notes):
     assert [(r.meal, r.needs_side, r.season, r.effort) for r in vault.recipe_catalog(spark, notes(("recipes", "soup.md", note))).collect()] == [("Soup", False, "winter", "low")]
 
 
+def test_a_recipe_note_is_parsed_once(spark, notes, capsys):
+    vault.recipe_catalog(spark, notes(("recipes", "soup.md", "---\ntags: [planner]\n---\n"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson(") == 1 and plan.count(", ---, 3)") == 2  # the front matter: are there three parts, and the second of them
+
+
 def test_steps_name_their_amounts(spark, notes):
     recipe = {"name": "Soup", "ingredients": [{"item": "Red Onion", "amount": "2", "unit": ""}, {"item": "salt", "amount": "1", "unit": "tsp"}],
               "instructions": ["Chop the onion.", {"text": "Add SALT and red onion."}, "Serve."]}
