passage_index: search texts only at their numbers

Symptom: passage_index used 2795 JVM CPU seconds per input GB, nearly all in the one stage that searches the texts.
Evidence: The job took 20 s in a local run where reading and de-duplicating the notes took 1.4 s; the rest was six regular expressions that each tried every word of every text and built an array entry for it.
Fix: Texts are searched backwards from each number, in two passes, and the one to three words before it are joined with the dictionary. Overlaps are told by the numbers that references cover instead of by word places. Different texts under one note_id no longer overlap each other; the job reads one text per id, so its rows are the same.
Effect: at 1 GB of input CPU 804 -> 257 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3276 -> 681 s, shuffle 1.90 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 743 -> 297 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -324,31 +324,35 @@ def passage_index(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``dictionary`` (alias, code) holds any number of aliases of one to three words. The words before every number in the
     texts are joined with it. Of references that overlap, the one with the longest alias counts, then the earlier one.
+    Copies of a note count once; different texts under one ``note_id`` are read on their own and counted together.
     """
     char = r"[\p{L}\p{Nd}_]"
-
-    def starting(n: int) -> Column:
-        """References whose alias has ``n`` words, with the places of their first and last word."""
-        # one match for every word, empty if no reference starts there, so that a match's place is that of its word
-        start = F.lit(rf"(?U)(?<!{char})(?={char})(?=({char}+(?: {char}+){{{n - 1}}})\.?\s+([0-9]+)(?!{char})|)")
-        both = F.arrays_zip(F.regexp_extract_all("text", start, 1).alias("alias"), F.regexp_extract_all("text", start, 2).alias("chapter"))
-        words = F.transform(both, lambda x, i: nstruct(first=i, last=i + n, alias=F.lower(x["alias"]), chapter=x["chapter"]))
-        return F.filter(words, lambda x: x["alias"] != "")
+    # backwards, a reference starts with its number, so the search stops at numbers only and not at every word
+    backwards = F.reverse("text")
+    number = F.lit(rf"(?U)(?=[0-9])(?<!{char})([0-9]+)(?!{char})(?=\s+\.?({char}+(?: {char}+){{0,2}})|)")
+    numbers = F.reverse(F.arrays_zip(F.regexp_extract_all(backwards, number, 1).alias("chapter"), F.regexp_extract_all(backwards, number, 2).alias("words")))
+    # exploded where it is made: Spark would search again to filter a column of arrays that may be empty
+    refs = (notes.filter("text is not null").select("note_id", "text", F.xxhash64("text").alias("text_hash"))
+            .select("note_id", "text_hash", F.posexplode(numbers).alias("last", "number")).filter("number.words != ''")
+            .select("note_id", "text_hash", "last", F.reverse("number.chapter").alias("chapter"), F.lower(F.reverse("number.words")).alias("words")))
 
     known = dictionary.select(F.lower("alias").alias("alias"), "code")
-    refs = notes.filter("text is not null").select("note_id", F.inline(F.concat(*map(starting, (1, 2, 3))))).join(known, "alias")
+    aliases = F.array_distinct(F.array(*[F.substring_index("words", " ", -n) for n in (1, 2, 3)]))
+    refs = refs.withColumn("alias", F.explode(aliases)).drop("words").join(known, "alias")
+    # references overlap if a number of one is in the other, as its chapter or in its alias
+    refs = refs.withColumn("first", F.col("last") - F.regexp_count("alias", F.lit("(?<![^ ])[0-9]+(?![^ ])")))
 
-    walk = Window.partitionBy("note_id").orderBy("first", "last")
+    walk = Window.partitionBy("note_id").orderBy("text_hash", "first", "last")
     apart = F.col("first") > F.max("last").over(walk.rowsBetween(Window.unboundedPreceding, -1))
     refs = refs.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "cluster", F.sum("apart").over(walk.rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = F.sort_array(F.collect_list(nstruct(rank=-F.length("alias"), first=F.col("first"), last=F.col("last"), code=F.col("code"), chapter=F.col("chapter"))))
+    ranked = F.sort_array(F.collect_list(nstruct(rank=-F.length("alias"), first=F.col("first"), last=F.col("last"), code=F.col("code"), chapter=F.col("chapter"), text_hash=F.col("text_hash"))))
 
     def choose(kept, x):
-        taken = F.exists(kept, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"]))
+        taken = F.exists(kept, lambda y: (y["text_hash"] == x["text_hash"]) & (y["first"] <= x["last"]) & (x["first"] <= y["last"]))
         return F.when(taken, kept).otherwise(F.concat(kept, F.array(x)))
 
-    none = F.array().cast("array<struct<rank:int,first:int,last:int,code:string,chapter:string>>")
+    none = F.array().cast("array<struct<rank:int,first:int,last:int,code:string,chapter:string,text_hash:bigint>>")
     return (refs.groupBy("note_id", "cluster").agg(ranked.alias("refs"))
             .select("note_id", F.inline(F.aggregate("refs", none, choose)))
             .groupBy("code", F.regexp_replace("chapter", "^0+(?=[0-9])", "").alias("chapter"), "note_id").agg(F.count("*").alias("n_mentions")))

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import random
+import re
 from collections import Counter
 
 from quire.operators import corpus as C
@@ -25,6 +26,19 @@ def test_passages_count_once_where_references_overlap(spark):
                    (7, "ORR", "0"): 1, (8, "1VA", "1"): 1, (8, "VAN", "2"): 1}
 
 
+def test_passages_in_odd_rows(spark):
+    texts = [(1, "orrin 3. See vandor 4"), (1, "orrin 3. See vandor 4"), (1, "and again, as told before, orrin 3"), (None, "orrin 5"), (2, None), (3, ""), (4, "3 4 5"),
+             (5, "2 vandor 2 vandor 2"), (6, "orrin.\n\t07, orrin . 8 orrin  vandor 9, \u00e9orrin 1 ORRIN 1\u0663 1"), (7, "\u0130 1 x 2 \U0001f600 orrin 12")]
+    dictionary = [("orrin", "ORR"), ("2 Vandor", "2VA"), ("vandor", "VAN"), ("vandor 2 vandor", "VTV"), ("\u0130", "I"), ("1 x", "X")]
+    index = C.passage_index(spark.createDataFrame(texts, "note_id long, text string"), spark.createDataFrame(dictionary, "alias string, code string"))
+    assert {(r.note_id, r.code, r.chapter): r.n_mentions for r in index.collect()} == {
+        (1, "ORR", "3"): 2, (1, "VAN", "4"): 1, (None, "ORR", "5"): 1, (5, "VTV", "2"): 1, (6, "ORR", "7"): 1, (6, "VAN", "9"): 1,
+        (7, "X", "2"): 1, (7, "ORR", "12"): 1}
+    # every search reads all texts, and there are two: for the numbers and for the words before them
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_\w+\((?:reverse\()?text#", plan)) == 2
+
+
 def test_a_video_that_comes_back_starts_a_new_run(spark):
     at = lambda i: DAY + dt.timedelta(days=i)
     rows = [("p", v, at(i)) for i, held in enumerate(["ab", "a", "", "ab", "b"]) for v in held] + [("p", None, at(2)), ("p", "a", at(0)), ("q", "a", at(9))]
