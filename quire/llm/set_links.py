@@ -1,7 +1,7 @@
 """Links between sets of word shingles that are alike, among those that share a bucket.
 
-Sets that hang together through shared buckets form a cluster. Clusters of
-up to CLUSTER sets are compared completely, in one task each. In larger ones the
+Sets that hang together through shared buckets form a cluster. Clusters that are
+cheap to compare completely are, in one task each. In larger ones the
 sets of each bucket first meet a few central ones, which links most of
 what belongs together. Then every set not in its bucket's main group
 is compared with all of the bucket, block by block over many tasks, so that
@@ -24,6 +24,9 @@ from quire.session import cut_lineage
 
 #: Most sets of a cluster that one task compares, central sets of a bucket, and shingles of the sets that are compared with all others of their bucket together.
 CLUSTER, CENTRAL, BLOCK = 400, 48, 1 << 19
+#: One task also compares a cluster of more sets if it has no more shingles than a block and looks up no more than these: each set is looked up
+#: among all shingles of its cluster, which takes some seconds. This way each set is sent once, and not for every bucket that it is in.
+LOOKUPS = 1 << 30
 
 
 def _full_sets(width: int):
@@ -32,7 +35,7 @@ def _full_sets(width: int):
             for rows in slices(batch, "text"):
                 sets, at = shingle_sets(rows.column("text"), width)
                 elements = pa.array([sets[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], elements], names=["id", "group", "size", "elements"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], elements], names=["id", "group", "whole", "elements"])
     return full
 
 
@@ -98,7 +101,6 @@ def link_buckets(texts: DataFrame, sets: DataFrame, spread: DataFrame, width: in
     ``texts`` has the rows (id, code, text); ``sets`` for each set to be compared its number ``set``, the id and code of
     a text that has it, and its size n; ``spread`` the buckets of sets, as (bucket, set). Sets are alike if they share ``percent`` per cent of the shingles of ``width`` words that either has.
     """
-    classes = sets.select(F.col("set").alias("id"), "n")
     spread = spread.select("bucket", F.col("set").alias("id"))
     # buckets with the same members are one
     buckets = (spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("members > 1")
@@ -107,19 +109,19 @@ def link_buckets(texts: DataFrame, sets: DataFrame, spread: DataFrame, width: in
     members = cut_lineage(possible_members(spread, buckets, "bucket").join(buckets, "bucket"), "buckets")
     clusters = components(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
     inside = clusters.union(clusters.select("component", "component").distinct())
-    sizes = inside.groupBy("component").agg(F.count("*").alias("size"))
-    inside = cut_lineage(inside.join(sizes, "component"), "clusters")
-
-    asked = cut_lineage(inside.join(sets.select(F.col("set").alias("_set"), F.col("id").alias("_id"), F.col("code").alias("_code")), F.col("id") == F.col("_set"))
-                        .select(F.col("_id").alias("id"), F.col("_code").alias("code"), "_set", "component", "size"), "asked")
+    asked = cut_lineage(inside.join(sets.select(F.col("set").alias("_set"), F.col("id").alias("_id"), "code", "n"), F.col("id") == F.col("_set"))
+                        .select(F.col("_id").alias("id"), "code", "_set", "component", "n"), "clusters")
+    sizes = asked.groupBy("component").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+    whole = (F.col("size") <= CLUSTER) | (F.col("shingles") <= BLOCK) & (F.col("size") * F.col("shingles") <= LOOKUPS)
+    asked = cut_lineage(asked.join(sizes.select("component", whole.alias("whole")), "component"), "asked")
     # rows repeated under one id have the same text
-    texts = possible_members(texts, asked, "id").join(asked, ["id", "code"]).select("_set", "component", "size", "text")
-    sets = cut_lineage(texts.mapInArrow(_full_sets(width), "id long, group long, size long, elements binary"), "sets")
-    small = sets.filter(F.col("size") <= CLUSTER).withColumns({"block": F.lit(-1), "asks": F.lit(True)})
+    texts = possible_members(texts, asked, "id").join(asked, ["id", "code"]).select("_set", "component", "whole", "text")
+    sets = cut_lineage(texts.mapInArrow(_full_sets(width), "id long, group long, whole boolean, elements binary"), "sets")
+    small = sets.filter("whole").withColumns({"block": F.lit(-1), "asks": F.lit(True)})
     links = _linked(small, percent, "alike")
-    sets = sets.filter(F.col("size") > CLUSTER).select("id", "elements")
+    sets = sets.filter("not whole").select("id", "elements")
 
-    large = cut_lineage(members.join(inside.filter(F.col("size") > CLUSTER), "id").join(classes.select("id", "n"), "id")
+    large = cut_lineage(members.join(asked.filter("not whole").select(F.col("_set").alias("id"), "n"), "id")
                         .select("id", F.col("bucket").alias("group"), "members", "n"), "large")
     if large.isEmpty():
         return links

@@ -125,6 +125,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, cluster):
     assert got == brute_groups(texts, 3, 85)
 
 
+@pytest.mark.parametrize("lookups, steps", [(1 << 30, 1), (100, 3)])
+def test_many_short_sets_are_compared_in_one_task(spark, monkeypatch, lookups, steps):
+    """A cluster of more sets than usual is compared at once if that takes few lookups; the groups are the same either way."""
+    taken, linked = [], set_links._linked
+    monkeypatch.setattr(set_links, "CLUSTER", 2)
+    monkeypatch.setattr(set_links, "LOOKUPS", lookups)
+    monkeypatch.setattr(set_links, "_linked", lambda meetings, percent, name: taken.append(name) or linked(meetings, percent, name))
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join([*words, f"x{i}"]) for i in range(9)]
+    rows = [*enumerate(texts), (3, texts[3]), (3, "other"), (None, texts[0]), (20, None), (21, "")]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 3, 85)
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in got.collect()), key=str) == sorted(
+        [*((i, 0, i == 0) for i in range(9)), (3, 0, False), (3, 3, True), (None, None, True), (20, 20, True), (21, 21, True)], key=str)
+    assert len(taken) == steps
+
+
 def test_texts_that_share_an_id_stay_apart(spark):
     """Document 7 stands for two texts, each of which has copies."""
     one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
