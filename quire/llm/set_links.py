@@ -102,11 +102,13 @@ def link_buckets(texts: DataFrame, sets: DataFrame, spread: DataFrame, width: in
     a text that has it, and its size n; ``spread`` the buckets of sets, as (bucket, set). Sets are alike if they share ``percent`` per cent of the shingles of ``width`` words that either has.
     """
     spread = spread.select("bucket", F.col("set").alias("id"))
+    # most buckets have one set only; a bare count tells them, before more is gathered about the others
+    shared = cut_lineage(spread.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-buckets")
+    spread = cut_lineage(possible_members(spread, shared, "bucket"), "spread")
     # buckets with the same members are one
     buckets = (spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("members > 1")
                .groupBy("members", "first", "who").agg(F.min("bucket").alias("bucket")).drop("who"))
-    buckets = cut_lineage(buckets, "shared-buckets")
-    members = cut_lineage(possible_members(spread, buckets, "bucket").join(buckets, "bucket"), "buckets")
+    members = cut_lineage(spread.join(buckets, "bucket"), "buckets")
     clusters = components(members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
     inside = clusters.union(clusters.select("component", "component").distinct())
     asked = cut_lineage(inside.join(sets.select(F.col("set").alias("_set"), F.col("id").alias("_id"), "code", "n"), F.col("id") == F.col("_set"))

@@ -141,6 +141,22 @@ def test_many_short_sets_are_compared_in_one_task(spark, monkeypatch, lookups, s
     assert len(taken) == steps
 
 
+def test_buckets_of_one_set_are_left_out_early(spark, monkeypatch):
+    rows, cut = {}, set_links.cut_lineage
+
+    def counted(df, name):
+        out = cut(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(set_links, "cut_lineage", counted)
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(50)]
+    df = spark.createDataFrame([*enumerate(texts), (50, texts[7] + " more")], "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(df, "doc_id", "text", 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(50)}, 50: 7}
+    assert 2 <= rows["spread"] < 100  # of 16 buckets for every text
+
+
 def test_texts_that_share_an_id_stay_apart(spark):
     """Document 7 stands for two texts, each of which has copies."""
     one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
